@@ -13,3 +13,21 @@ cluster scales with the number of articles and of series.
 
 __all__ = ["__version__"]
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Pickle this package's functions by value for Python workers.
+
+    Grouped-map and Arrow functions defined here then reach executors with
+    the task, so a cluster runs them without installing the package.
+    """
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+    except ImportError:
+        return
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_by_value()
