@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from statistics import NormalDist
+
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.feature import VectorAssembler
@@ -260,3 +264,54 @@ def top_correlated_features(spark: SparkSession, data_dir: str, k: int = 5, extr
     arcs = arc_table(spark, data_dir)
     train = arcs.where(F.col("transition_date") <= F.lit(cutoff).cast("date"))
     return top_correlated(train, arc_feature_columns(arcs), "delta_peak", k, extras)
+
+
+QUANTILE_KNOTS = 10
+U_EPS = 1e-7
+
+
+def quantile_knots(values: DataFrame, col: str, n: int = QUANTILE_KNOTS) -> list[float]:
+    """The n quantiles at probabilities j/(n-1), linear between order statistics (n numbers)."""
+    probs = [j / (n - 1) for j in range(n)]
+    row = values.agg(F.percentile(F.col(col).cast("double"), F.array(*[F.lit(p) for p in probs])).alias("k")).first()
+    return list(row["k"]) if row and row["k"] is not None else []
+
+
+def _to_uniform(x, knots, probs):
+    k = np.asarray(knots, float)
+    p = np.asarray(probs, float)
+    # Forward and backward interpolation averaged: a tied knot maps to the
+    # mean of its lowest and highest probability.
+    up = np.interp(x, k, p)
+    down = -np.interp(-x, -k[::-1], -p[::-1])
+    return np.clip(0.5 * (up + down), 0.0, 1.0)
+
+
+def normal_scores(df: DataFrame, col: str, knots, eps: float = U_EPS) -> DataFrame:
+    """Adds z (normal score through the knots) and x_back (z mapped back to the data scale)."""
+    probs = [j / (len(knots) - 1) for j in range(len(knots))]
+    nd = NormalDist()
+
+    @F.pandas_udf("double")
+    def to_z(x: pd.Series) -> pd.Series:
+        u = _to_uniform(x.to_numpy(float), knots, probs)
+        u = u.clip(eps, 1 - eps)
+        return pd.Series([nd.inv_cdf(float(v)) if v == v else None for v in u])
+
+    @F.pandas_udf("double")
+    def back(z: pd.Series) -> pd.Series:
+        u = np.array([nd.cdf(float(v)) for v in z.to_numpy(float)])
+        return pd.Series(np.interp(u, probs, knots))
+
+    return df.withColumn("z", to_z(F.col(col))).withColumn("x_back", back(F.col("z")))
+
+
+def quantile_normalize(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> DataFrame:
+    """delta_peak mapped to normal scores through ten training quantile knots, and back."""
+    arcs = arc_table(spark, data_dir)
+    train = arcs.where(F.col("transition_date") <= F.lit(cutoff).cast("date"))
+    knots = quantile_knots(train, "delta_peak")
+    base = arcs.select("topic", "transition_date", "delta_peak")
+    if not knots:
+        return base.withColumn("z", F.lit(None).cast("double")).withColumn("x_back", F.lit(None).cast("double"))
+    return normal_scores(base, "delta_peak", knots)
