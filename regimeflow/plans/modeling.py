@@ -157,12 +157,26 @@ def arc_table_from(reg: DataFrame, spike_probs: DataFrame, mode: str = "train")
     t = (arcs.join(asof, ["topic", "transition_date"], "left")
          .join(lb, ["topic", "transition_date"], "left")
          .join(spike_probs.select("topic", "transition_date", "early_spike_prob"), ["topic", "transition_date"], "left"))
+    return _arc_mode(t, mode)
+
+
+def _arc_mode(t: DataFrame, mode: str) -> DataFrame:
+    if mode == "raw":
+        return t
     if mode == "train":
         return t.na.drop()
     feats = [c for c in t.columns if c not in ("topic", "transition_date", "asof_date")]
     return t.na.fill(0, subset=[c for c in feats if c != "t_half_censored"])
 
 
+def arc_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Both arc tables (train, score) from one checkpointed build."""
+    reg = regime_table(spark, data_dir)
+    probs = early_spike_classifier(spark, data_dir)
+    raw = cut_lineage(arc_table_from(reg, probs, mode="raw"))
+    return _arc_mode(raw, "train"), _arc_mode(raw, "score")
+
+
 def arc_table(spark: SparkSession, data_dir: str, mode: str = "train") -> DataFrame:
     """The arc table: one row per transition, complete rows (train) or zero-filled (score)."""
     reg = regime_table(spark, data_dir)
@@ -175,7 +189,7 @@ def arc_feature_columns(arcs: DataFrame) -> list[str]:
     return [c for c in arcs.columns if c not in excluded]
 
 
-def walk_forward(events: DataFrame, n_splits: int = 5, date_col: str = "transition_date") -> DataFrame:
+def walk_forward(events: DataFrame, n_splits: int = 10, date_col: str = "transition_date") -> DataFrame:
     """Expanding-window fold membership cut on distinct event dates.
 
     With N distinct dates and size = N div (n+1), fold i tests the ``size``
@@ -197,13 +211,16 @@ def walk_forward(events: DataFrame, n_splits: int = 5, date_col: str = "transiti
     return events.join(folds.select(date_col, F.col("fold").cast("int"), "role"), date_col)
 
 
-def walk_forward_folds(spark: SparkSession, data_dir: str, n_splits: int = 5) -> DataFrame:
+N_SPLITS = 10
+
+
+def walk_forward_folds(spark: SparkSession, data_dir: str, n_splits: int = N_SPLITS) -> DataFrame:
     """Walk-forward fold membership (train or test) of every training arc event."""
     arcs = arc_table(spark, data_dir).select("topic", "transition_date")
-    return walk_forward(arcs, n_splits).select("fold", "topic", "transition_date", "role")
+    return walk_forward(arcs, n_splits).select("topic", "transition_date", "fold", "role")
 
 
-def cv_mae_baseline(spark: SparkSession, data_dir: str, n_splits: int = 5, targets=TARGETS) -> DataFrame:
+def cv_mae_baseline(spark: SparkSession, data_dir: str, n_splits: int = N_SPLITS, targets=TARGETS) -> DataFrame:
     """Walk-forward MAE of the training-mean forecast for each arc target."""
     arcs = arc_table(spark, data_dir)
     long = arcs.select("topic", "transition_date", F.explode(F.array(*[
@@ -287,21 +304,32 @@ def _to_uniform(x, knots, probs):
     return np.clip(0.5 * (up + down), 0.0, 1.0)
 
 
-def normal_scores(df: DataFrame, col: str, knots, eps: float = U_EPS) -> DataFrame:
-    """Adds z (normal score through the knots) and x_back (z mapped back to the data scale)."""
+def to_normal(x: np.ndarray, knots, eps: float = U_EPS) -> np.ndarray:
+    """Normal scores of ``x`` through the quantile knots (NaN stays NaN)."""
+    probs = [j / (len(knots) - 1) for j in range(len(knots))]
+    nd = NormalDist()
+    u = _to_uniform(np.asarray(x, float), knots, probs).clip(eps, 1 - eps)
+    return np.array([nd.inv_cdf(float(v)) if v == v else np.nan for v in u])
+
+
+def from_normal(z: np.ndarray, knots) -> np.ndarray:
+    """Inverse of ``to_normal``: normal scores mapped back to the data scale."""
     probs = [j / (len(knots) - 1) for j in range(len(knots))]
     nd = NormalDist()
+    u = np.array([nd.cdf(float(v)) for v in np.asarray(z, float)])
+    return np.interp(u, probs, knots)
+
+
+def normal_scores(df: DataFrame, col: str, knots, eps: float = U_EPS) -> DataFrame:
+    """Adds z (normal score through the knots) and x_back (z mapped back to the data scale)."""
 
     @F.pandas_udf("double")
     def to_z(x: pd.Series) -> pd.Series:
-        u = _to_uniform(x.to_numpy(float), knots, probs)
-        u = u.clip(eps, 1 - eps)
-        return pd.Series([nd.inv_cdf(float(v)) if v == v else None for v in u])
+        return pd.Series(to_normal(x.to_numpy(float), knots, eps))
 
     @F.pandas_udf("double")
     def back(z: pd.Series) -> pd.Series:
-        u = np.array([nd.cdf(float(v)) for v in z.to_numpy(float)])
-        return pd.Series(np.interp(u, probs, knots))
+        return pd.Series(from_normal(z.to_numpy(float), knots))
 
     return df.withColumn("z", to_z(F.col(col))).withColumn("x_back", back(F.col("z")))
 
