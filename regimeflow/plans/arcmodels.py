@@ -453,9 +453,14 @@ def tune_arc_models(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, mo
 
 def fit_arc_regressors(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
                        model_dir: str | None = None) -> DataFrame:
-    """Held-out walk-forward predictions of the tuned networks, and test-split predictions of the refits."""
+    """Held-out walk-forward predictions of the tuned networks, and test-split predictions of the refits.
+
+    kind is ``oof`` for an event scored by the fold network that held it out,
+    ``test`` for a complete event after the cut-off scored by the network
+    refitted on all training events.
+    """
     model_dir = model_dir or default_model_dir(spark, data_dir, cutoff)
-    _, train, score = _arc_inputs(spark, data_dir, cutoff)
+    arcs, train, _ = _arc_inputs(spark, data_dir, cutoff)
     nb = tune_networks(train, cutoff)
     nets = _final_networks(nb)
     schema = "topic string, transition_date date, target string, kind string, prediction double"
@@ -463,7 +468,7 @@ def fit_arc_regressors(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
         return spark.createDataFrame([], schema)
     store_networks(spark, nets, f"{model_dir}/networks")
     oof = nb["oof"].withColumn("kind", F.lit("oof"))
-    test_rows = score.where(F.col("transition_date") > _cut(cutoff))
+    test_rows = arcs.where(F.col("transition_date") > _cut(cutoff))
     scored = score_networks(test_rows, nets, ["topic", "transition_date"])
     test = scored.select("topic", "transition_date", F.explode(F.array(*[
         F.struct(F.lit(t).alias("target"), F.col(f"nn_{t}").alias("prediction")) for t in NET_TARGETS
@@ -534,7 +539,7 @@ def fit_stack(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, model_di
     networks stop early on a fixed tenth of the training events.
     """
     model_dir = model_dir or default_model_dir(spark, data_dir, cutoff)
-    arcs, score, nb, tb = fit_base_models(spark, data_dir, cutoff, model_dir)
+    arcs, _, nb, tb = fit_base_models(spark, data_dir, cutoff, model_dir)
     out_schema = "topic string, transition_date date, stack_delta_peak double, stack_peak_level double"
     base_feats = tb["features"]
     if not base_feats or "oof" not in nb or "oof" not in tb:
@@ -548,7 +553,7 @@ def fit_stack(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, model_di
     train = _stack_frame(arcs.where(F.col("transition_date") <= _cut(cutoff)), wide, base_feats)
     nets_base = _final_networks(nb)
     trees = _final_trees(tb)
-    test_rows = score.where(F.col("transition_date") > _cut(cutoff))
+    test_rows = arcs.where(F.col("transition_date") > _cut(cutoff))
     test_preds = predict_from(test_rows, nets_base, trees, base_feats).drop("spread")
     test = _stack_frame(test_rows, test_preds, base_feats)
     feats = [*base_feats, *cols]
