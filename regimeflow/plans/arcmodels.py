@@ -621,7 +621,8 @@ def live_forecast(spark: SparkSession, data_dir: str, as_of=None, cutoff: str =
     if not _exists(spark, stack_path):
         fit_stack(spark, data_dir, cutoff, model_dir)
     stack = load_networks(spark, stack_path) if _exists(spark, stack_path) else {}
-    wanted = sorted({f for v in [*nets.values(), *stack.values()] for f in v[2]} | set(tf))
+    predicted = set(NN_COLUMNS) | set(GBT_COLUMNS)
+    wanted = sorted(({f for v in [*nets.values(), *stack.values()] for f in v[2]} | set(tf)) - predicted)
     long = live_features(spark, data_dir, as_of, feature_cols=wanted or None)
     wide = long.groupBy("topic", "transition_date").pivot("feature", wanted or None).agg(F.first("value"))
     base = predict_from(wide, nets, trees, tf).drop("spread")
