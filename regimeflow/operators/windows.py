@@ -2,15 +2,17 @@
 
 Every frame is ``Window.partitionBy(keys).orderBy(date)`` and counts rows, not
 days.  All windows of one feature table share one partitioning and ordering,
-so Spark plans a single exchange and sort for the whole chain.
+so Spark plans a single exchange and sort for the whole chain; the EWM
+recurrences then run per key on the same partitioning.
 """
 
 from __future__ import annotations
 
-import math
-
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def series_window(keys, order: str = "date") -> Window:
@@ -36,49 +38,37 @@ def mean_of_previous(x: str, w: Window, n: int) -> Column:
     return F.avg(x).over(w.rowsBetween(-n, -1))
 
 
-def ewm_frame_rows(span: int, eps: float = 2.0 ** -52) -> int:
-    """Rows after which an EWM weight (1 - 2/(span+1))^i falls below ``eps``."""
-    r = 1 - 2 / (span + 1)
-    return int(math.ceil(math.log(eps) / math.log(r))) + 1
+def ewm_stats(df: DataFrame, x: str, keys, span: int, prefix: str, order: str = "date") -> DataFrame:
+    """Adjusted exponentially weighted mean, bias-corrected std and z-score of x per key group."""
+    return ewm_columns(df, keys, {x: prefix}, span, order)
 
 
-def ewm_stats(df: DataFrame, x: str, w: Window, span: int, prefix: str) -> DataFrame:
-    """Adjusted exponentially weighted mean, bias-corrected std and z-score of x.
+def ewm_columns(df: DataFrame, keys, columns: dict, span: int, order: str = "date") -> DataFrame:
+    """EWM mean, std and z-score of several columns per key group, in one ``applyInPandas``.
 
-    The row i steps back has weight r^i, r = 1 - 2/(span+1).  With W = sum(w)
-    and W2 = sum(w^2): mean = sum(w x) / W and
-    var = (W sum(w x^2) - sum(w x)^2) / (W^2 - W2).  NULL values carry no
-    weight but still age the others.  The frame is cut where weights fall
-    below 2^-52 of the current one, which leaves doubles unchanged; sums are
-    taken of x minus the current value, so the variance does not cancel.
+    Row i steps back has weight r^i, r = 1 - 2/(span+1) (adjusted form);
+    missing values carry no weight but still age the others, and the std is
+    bias-corrected.  An EWM is a recurrence along the whole series, so each
+    key's series (one row per day) is one group, sorted by ``order``; its
+    size is bounded by the calendar, not by the article volume.  ``columns``
+    maps each input column to the prefix of its three outputs.
     """
-    r = 1 - 2 / (span + 1)
-    rows = ewm_frame_rows(span)
-    frame = w.rowsBetween(-(rows - 1), 0)
-    hist = F.collect_list(F.struct(F.col(x).alias("v"))).over(frame)
-    tmp = f"_{prefix}_acc"
-    shift = F.coalesce(F.col(x), F.lit(0.0))
-    zero = F.struct(
-        F.lit(0.0).alias("sw"), F.lit(0.0).alias("sw2"), F.lit(0.0).alias("swy"), F.lit(0.0).alias("swy2")
-    )
-
-    def step(acc, e):
-        y = e["v"] - shift
-        has = e["v"].isNotNull()
-        return F.struct(
-            (acc["sw"] * r + F.when(has, 1.0).otherwise(0.0)).alias("sw"),
-            (acc["sw2"] * (r * r) + F.when(has, 1.0).otherwise(0.0)).alias("sw2"),
-            (acc["swy"] * r + F.when(has, y).otherwise(0.0)).alias("swy"),
-            (acc["swy2"] * r + F.when(has, y * y).otherwise(0.0)).alias("swy2"),
-        )
-
-    out = df.withColumn(tmp, F.aggregate(hist, zero, step))
-    sw, sw2, swy, swy2 = (F.col(f"{tmp}.{k}") for k in ("sw", "sw2", "swy", "swy2"))
-    mean = F.when(sw > 0, shift + swy / sw)
-    var = F.try_divide(sw * swy2 - swy * swy, sw * sw - sw2)
-    std = F.when(var >= 0, F.sqrt(var)).when(var < 0, F.lit(0.0))
-    out = out.withColumns({f"{prefix}_mean": mean, f"{prefix}_std": std})
-    out = out.withColumn(
-        f"{prefix}_zscore", F.try_divide(F.col(x) - F.col(f"{prefix}_mean"), F.col(f"{prefix}_std"))
-    )
-    return out.drop(tmp)
+    keys = list(keys)
+    extra = [T.StructField(f"{p}_{k}", T.DoubleType()) for p in columns.values() for k in ("mean", "std")]
+    schema = T.StructType(df.schema.fields + extra)
+    names = [f.name for f in schema.fields]
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(order, kind="mergesort")
+        for col, p in columns.items():
+            e = pdf[col].astype("float64").ewm(span=span, adjust=True, ignore_na=False)
+            pdf[f"{p}_mean"] = e.mean()
+            pdf[f"{p}_std"] = np.sqrt(e.var(bias=False).clip(lower=0.0))
+        return pdf[names]
+
+    out = df.groupBy(*keys).applyInPandas(run, schema)
+    for col, p in columns.items():
+        mean, std = f"{p}_mean", f"{p}_std"
+        out = out.withColumns({mean: F.nanvl(F.col(mean), F.lit(None)), std: F.nanvl(F.col(std), F.lit(None))})
+        out = out.withColumn(f"{p}_zscore", F.try_divide(F.col(col) - F.col(mean), F.col(std)))
+    return out

@@ -119,12 +119,11 @@ def add_features(daily: DataFrame, keys=("topic",), threshold: float = DEAD_BAND
         }
     )
     out = out.withColumn("dominance_trigger", (F.col("sentiment_dominance") < trigger).cast("int"))
-    out = W.ewm_stats(out, "level", w, span, "ewm")
     out = out.withColumn(
         "level_flat",
         F.when(F.abs(F.col("level") - F.col("mean_prev")) >= threshold, F.col("level")).otherwise(F.col("mean_prev")),
     )
-    out = W.ewm_stats(out, "level_flat", w, span, "ewm_flat")
+    out = W.ewm_columns(out, list(keys), {"level": "ewm", "level_flat": "ewm_flat"}, span)
     out = out.withColumnsRenamed(
         {"ewm_flat_mean": "ewm_mean_flat", "ewm_flat_std": "ewm_std_flat", "ewm_flat_zscore": "ewm_zscore_flat"}
     )

@@ -116,17 +116,27 @@ def _series(spark, values, regimes=None):
 
 def test_ewm_matches_pandas(spark):
     vals = [10, 12, 11, 30]
-    df = W.ewm_stats(_series(spark, vals), "x", W.series_window(["topic"]), 3, "e").orderBy("date").toPandas()
+    df = W.ewm_stats(_series(spark, vals), "x", ["topic"], 3, "e").orderBy("date").toPandas()
     assert np.allclose(df.e_mean, [10, 11.333333, 11.142857, 21.2], atol=1e-6)
     assert df.e_std.isna()[0] and np.allclose(df.e_std[1:], [1.414214, 0.845154, 11.939131], atol=1e-6)
     rng = np.random.default_rng(1)
     vals = list(rng.normal(20, 5, 700))
-    df = W.ewm_stats(_series(spark, vals), "x", W.series_window(["topic"]), 30, "e").orderBy("date").toPandas()
+    df = W.ewm_stats(_series(spark, vals), "x", ["topic"], 30, "e").orderBy("date").toPandas()
     s = pd.Series(vals)
     assert np.allclose(df.e_mean, s.ewm(span=30).mean(), rtol=1e-10)
     assert np.allclose(df.e_std[1:], s.ewm(span=30).std()[1:], rtol=1e-9)
 
 
+def test_ewm_missing_values_age_the_others(spark):
+    vals = [None, 10.0, None, 14.0, 9.0]
+    rows = [("t", day(i), v, 0) for i, v in enumerate(vals)]
+    df = spark.createDataFrame(rows, "topic string, date date, x double, regime int")
+    got = W.ewm_stats(df, "x", ["topic"], 4, "e").orderBy("date").toPandas()
+    e = pd.Series(vals, dtype=float).ewm(span=4, adjust=True, ignore_na=False)
+    assert got.e_mean.isna()[0] and np.allclose(got.e_mean[1:], e.mean()[1:])
+    assert got.e_std.isna()[:3].all() and np.allclose(got.e_std[3:], e.std()[3:])
+
+
 def test_deadband_mean_of_previous(spark):
     df = _series(spark, [10, 12, 20, 17])
     w = W.series_window(["topic"])
