@@ -37,10 +37,11 @@ from regimeflow.session import checkpoint_dir, cut_lineage
 NET_TARGETS = ("peak_level", "t_up", "t_half", "delta_peak")
 QUANTILES = (0.1, 0.5, 0.9)
 # Settings searched by tune_arc_models: hidden sizes, L2 penalty and Adam step
-# for the networks; tree count, depth and shrinkage for the quantile trees.
+# for the networks; tree count, depth, shrinkage and smallest leaf (events)
+# for the quantile trees.
 NET_GRID = [{"hidden": h, "alpha": a, "lr": lr}
             for h in ((10, 5), (20, 10)) for a in (0.1, 1.0, 10.0) for lr in (0.01,)]
-BOOST_GRID = [{"n_estimators": n, "depth": d, "lr": lr}
+BOOST_GRID = [{"n_estimators": n, "depth": d, "lr": lr, "min_leaf": 5}
               for d in (2, 3) for lr in (0.05, 0.1) for n in (50, 100)]
 BOOST_SPLITS = 5
 NET_SEED = 38
@@ -120,11 +121,11 @@ def _cached(df: DataFrame) -> tuple[DataFrame, int]:
 
 # ---------------------------------------------------------------- networks
 
-def _net_rows(train: DataFrame, feats, means, stds, knots, n_splits: int) -> DataFrame:
+def _net_rows(train: DataFrame, feats, means, stds, knots, yscale, n_splits: int) -> DataFrame:
     rows = _fold_masks(train, n_splits)
     rows = _scaled(rows, feats, means, stds)
     z = _normal_udf(knots)(F.col("delta_peak").cast("double"))
-    ys = [F.col(t).cast("double") for t in NET_TARGETS[:-1]] + [z]
+    ys = [(F.col(t).cast("double") - F.lit(yscale[t][0])) / F.lit(yscale[t][1]) for t in NET_TARGETS[:-1]] + [z]
     return rows.select("topic", "transition_date", "x", F.array(*ys).alias("y"),
                        F.array(*[F.col(t).cast("double") for t in NET_TARGETS]).alias("yo"), "mask", "tmask")
 
@@ -136,16 +137,29 @@ def _normal_udf(knots):
     return z
 
 
-def _to_target_scale(pred: np.ndarray, target: str, knots) -> np.ndarray:
-    return MD.from_normal(pred, knots) if target == "delta_peak" else pred
+def _to_output(pred: np.ndarray, knots, yscale) -> np.ndarray:
+    """Network output mapped to the target scale: through the knots, else un-standardised."""
+    return MD.from_normal(pred, knots) if knots else pred * yscale[1] + yscale[0]
 
 
-def _net_fold_errors(data: DataFrame, specs, weights, n_in: int, knots) -> np.ndarray:
+def _target_scale(df: DataFrame, targets) -> dict:
+    """Training mean and population std of each raw target (std 1 when constant)."""
+    m, sd = _stats(df, list(targets))
+    return {t: [mu, s if s > 0 else 1.0] for t, mu, s in zip(targets, m, sd)}
+
+
+def _to_target_scale(pred: np.ndarray, target: str, knots, yscale) -> np.ndarray:
+    if target == "delta_peak":
+        return MD.from_normal(pred, knots)
+    return _to_output(pred, [], yscale[target])
+
+
+def _net_fold_errors(data: DataFrame, specs, weights, n_in: int, knots, yscale) -> np.ndarray:
     """Sum of absolute errors (target scale) and rows over each network's held-out rows."""
     items = [(s.target, s.trainset, s.hidden, w) for s, w in zip(specs, weights)]
 
     def partial(batches, state):
-        its, kn = state
+        its, kn, ysc = state
         acc = np.zeros(2 * len(its))
         for pdf in batches:
             if pdf.empty:
@@ -156,12 +170,12 @@ def _net_fold_errors(data: DataFrame, specs, weights, n_in: int, knots) -> np.nd
             for k, (t, s, hidden, w) in enumerate(its):
                 rows = Tm[:, s]
                 if rows.any():
-                    p = _to_target_scale(N.forward(w, X[rows], hidden), NET_TARGETS[t], kn)
+                    p = _to_target_scale(N.forward(w, X[rows], hidden), NET_TARGETS[t], kn, ysc)
                     acc[2 * k] += np.abs(p - Yo[rows, t]).sum()
                     acc[2 * k + 1] += rows.sum()
         return acc
 
-    return partition_sums(data, partial, (items, knots), 2 * len(items))
+    return partition_sums(data, partial, (items, knots, yscale), 2 * len(items))
 
 
 def _report(errors: dict, configs: list, names: list) -> tuple[list[tuple], dict]:
@@ -190,17 +204,18 @@ def tune_networks(train: DataFrame, cutoff: str, n_splits: int = MD.N_SPLITS, gr
     feats = MD.arc_feature_columns(train)
     means, stds = _stats(train, feats)
     knots = MD.quantile_knots(train, "delta_peak")
-    bundle = {"features": feats, "means": means, "stds": stds, "knots": knots, "n_splits": n_splits,
+    yscale = {**_target_scale(train, NET_TARGETS[:-1]), "delta_peak": [0.0, 1.0]}
+    bundle = {"features": feats, "means": means, "stds": stds, "knots": knots, "yscale": yscale, "n_splits": n_splits,
               "grid": grid, "report": [], "chosen": {}, "nets": {}}
     if not knots:
         bundle["report"], bundle["chosen"] = _report({}, grid, list(NET_TARGETS))
         return bundle
-    data, n = _cached(_net_rows(train, feats, means, stds, knots, n_splits))
+    data, n = _cached(_net_rows(train, feats, means, stds, knots, yscale, n_splits))
     specs = [N.NetSpec(target=t, trainset=s, hidden=tuple(c["hidden"]), alpha=c["alpha"], lr=c["lr"],
                        seed=NET_SEED, tag={"config": cid})
              for t in range(len(NET_TARGETS)) for cid, c in enumerate(grid) for s in range(n_splits + 1)]
     weights = N.train_networks(data, specs, len(feats), max_iter=max_iter)
-    sums = _net_fold_errors(data, specs, weights, len(feats), knots)
+    sums = _net_fold_errors(data, specs, weights, len(feats), knots, yscale)
     errors = {}
     for k, s in enumerate(specs):
         if s.trainset < n_splits:
@@ -215,7 +230,7 @@ def tune_networks(train: DataFrame, cutoff: str, n_splits: int = MD.N_SPLITS, gr
 
 def _net_oof(data: DataFrame, bundle) -> DataFrame:
     """Held-out predictions: each event scored by the chosen network of the fold that tests it."""
-    n_splits, knots = bundle["n_splits"], bundle["knots"]
+    n_splits, knots, yscale = bundle["n_splits"], bundle["knots"], bundle["yscale"]
     nets = {t: [bundle["nets"][(t, bundle["chosen"][t], s)] for s in range(n_splits)] for t in NET_TARGETS}
 
     def run(batches):
@@ -229,7 +244,7 @@ def _net_oof(data: DataFrame, bundle) -> DataFrame:
                 x = np.asarray(r["x"], float)[None, :]
                 for t in NET_TARGETS:
                     hidden, w = nets[t][s]
-                    p = float(_to_target_scale(N.forward(w, x, hidden), t, knots)[0])
+                    p = float(_to_target_scale(N.forward(w, x, hidden), t, knots, yscale)[0])
                     out.append((r["topic"], r["transition_date"], t, p))
             yield pd.DataFrame(out, columns=["topic", "transition_date", "target", "prediction"])
 
@@ -261,22 +276,25 @@ def tune_boosting(train: DataFrame, n_splits: int = BOOST_SPLITS, grid=BOOST_GRI
     rows = _raw_x(_fold_masks(train, n_splits), feats).select(
         "topic", "transition_date", "x", F.col("delta_peak").cast("double").alias("y"), "mask", "tmask")
     data, _ = _cached(rows)
-    shapes = sorted({(c["depth"], c["lr"]) for c in grid})
-    n_max = {sh: max(c["n_estimators"] for c in grid if (c["depth"], c["lr"]) == sh) for sh in shapes}
-    specs = [B.TreeSpec(q=q, trainset=s, depth=d, lr=lr, n_estimators=n_max[(d, lr)])
-             for q in quantiles for (d, lr) in shapes for s in range(n_splits + 1)]
+    def shape(c):
+        return c["depth"], c["lr"], c.get("min_leaf", 1)
+
+    shapes = sorted({shape(c) for c in grid})
+    n_max = {sh: max(c["n_estimators"] for c in grid if shape(c) == sh) for sh in shapes}
+    specs = [B.TreeSpec(q=q, trainset=s, depth=d, lr=lr, n_estimators=n_max[(d, lr, ml)], min_leaf=ml)
+             for q in quantiles for (d, lr, ml) in shapes for s in range(n_splits + 1)]
     stages = sorted({c["n_estimators"] for c in grid})
     models, staged = B.train_quantile_trees(data, specs, len(feats), n_splits + 1, stages=stages)
     errors = {}
     for cid, c in enumerate(grid):
         for j, sp in enumerate(specs):
-            if (sp.depth, sp.lr) == (c["depth"], c["lr"]) and sp.trainset < n_splits:
+            if (sp.depth, sp.lr, sp.min_leaf) == shape(c) and sp.trainset < n_splits:
                 errors.setdefault((_qname(sp.q), cid), []).append(staged.get((j, c["n_estimators"]), (0.0, 0)))
     bundle["report"], bundle["chosen"] = _report(errors, grid, names)
     for q in quantiles:
         c = grid[bundle["chosen"][_qname(q)]]
         for j, sp in enumerate(specs):
-            if sp.q == q and (sp.depth, sp.lr) == (c["depth"], c["lr"]):
+            if sp.q == q and (sp.depth, sp.lr, sp.min_leaf) == shape(c):
                 m = dict(models[j])
                 m["trees"] = m["trees"][:c["n_estimators"]]
                 bundle["trees"][(q, sp.trainset)] = m
@@ -312,7 +330,8 @@ NET_TABLE = T.StructType([
     T.StructField("name", T.StringType()), T.StructField("hidden", T.ArrayType(T.IntegerType())),
     T.StructField("weights", T.ArrayType(T.DoubleType())), T.StructField("features", T.ArrayType(T.StringType())),
     T.StructField("means", T.ArrayType(T.DoubleType())), T.StructField("stds", T.ArrayType(T.DoubleType())),
-    T.StructField("knots", T.ArrayType(T.DoubleType())), T.StructField("settings", T.StringType()),
+    T.StructField("knots", T.ArrayType(T.DoubleType())), T.StructField("yscale", T.ArrayType(T.DoubleType())),
+    T.StructField("settings", T.StringType()),
 ])
 TREE_TABLE = T.StructType([
     T.StructField("name", T.StringType()), T.StructField("quantile", T.DoubleType()),
@@ -325,16 +344,21 @@ TREE_TABLE = T.StructType([
 
 
 def store_networks(spark: SparkSession, nets: dict, path: str) -> None:
-    """Write networks {name: (hidden, weights, features, means, stds, knots, settings)} as one Parquet table."""
+    """Write networks {name: (hidden, weights, features, means, stds, knots, yscale, settings)} as one table.
+
+    ``knots`` (normal-score targets) or ``yscale`` (mean and std of a
+    standardised target) map a network's output back to the target scale.
+    """
     rows = [(name, [int(h) for h in hidden], [float(v) for v in w], list(f), [float(v) for v in m],
-             [float(v) for v in s], [float(v) for v in (k or [])], json.dumps(cfg))
-            for name, (hidden, w, f, m, s, k, cfg) in nets.items()]
+             [float(v) for v in s], [float(v) for v in (k or [])], [float(v) for v in ys], json.dumps(cfg))
+            for name, (hidden, w, f, m, s, k, ys, cfg) in nets.items()]
     spark.createDataFrame(rows, NET_TABLE).coalesce(1).write.mode("overwrite").parquet(path)
 
 
 def load_networks(spark: SparkSession, path: str) -> dict:
     return {r["name"]: (tuple(r["hidden"]), np.asarray(r["weights"], float), list(r["features"]),
-                        list(r["means"]), list(r["stds"]), list(r["knots"]), json.loads(r["settings"]))
+                        list(r["means"]), list(r["stds"]), list(r["knots"]), list(r["yscale"]),
+                        json.loads(r["settings"]))
             for r in spark.read.parquet(path).collect()}
 
 
@@ -363,7 +387,7 @@ def _final_networks(bundle) -> dict:
         if (t, cid, s) in bundle["nets"]:
             hidden, w = bundle["nets"][(t, cid, s)]
             out[f"nn_{t}"] = (hidden, w, bundle["features"], bundle["means"], bundle["stds"],
-                              bundle["knots"] if t == "delta_peak" else [], bundle["grid"][cid])
+                              bundle["knots"] if t == "delta_peak" else [], bundle["yscale"][t], bundle["grid"][cid])
     return out
 
 
@@ -382,18 +406,18 @@ def score_networks(df: DataFrame, nets: dict, key_cols) -> DataFrame:
     have = set(df.columns)
     base = df.select(*key_cols, *[F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) if f in have
                                   else F.lit(0.0).alias(f) for f in feats])
-    items = [(name, hidden, w, [feats.index(f) for f in fl], np.asarray(m, float), np.asarray(s, float), k)
-             for name, (hidden, w, fl, m, s, k, _) in nets.items()]
+    items = [(name, hidden, w, [feats.index(f) for f in fl], np.asarray(m, float), np.asarray(s, float), k, ys)
+             for name, (hidden, w, fl, m, s, k, ys, _) in nets.items()]
 
     def run(batches):
         for pdf in batches:
             out = pdf[list(key_cols)].copy()
             raw = pdf[feats].to_numpy(float) if len(pdf) else np.zeros((0, len(feats)))
-            for name, hidden, w, idx, m, s, k in items:
+            for name, hidden, w, idx, m, s, k, ys in items:
                 x = raw[:, idx] - m
                 x = np.where(s > 0, x / np.where(s > 0, s, 1.0), x)
                 p = N.forward(w, x, hidden) if len(pdf) else np.zeros(0)
-                out[name] = MD.from_normal(p, k) if k else p
+                out[name] = _to_output(p, k, ys)
             yield out
 
     schema = T.StructType([df.schema[c] for c in key_cols] + [T.StructField(n, T.DoubleType()) for n in nets])
@@ -568,9 +592,11 @@ def fit_stack(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, model_di
 def train_stack(train: DataFrame, feats) -> dict:
     """Fit both second-level networks with early stopping; returns them ready to store."""
     means, stds = _stats(train, feats)
+    yscale = _target_scale(train, ["delta_peak", "peak_level"])
     hold = (F.abs(F.hash("topic", "transition_date")) % STACK_VALIDATION_SHARE) == 0
+    ys = [(F.col(t).cast("double") - F.lit(yscale[t][0])) / F.lit(yscale[t][1]) for t in ("delta_peak", "peak_level")]
     rows = _scaled(train, feats, means, stds).select(
-        "x", F.array(F.col("delta_peak").cast("double"), F.col("peak_level").cast("double")).alias("y"),
+        "x", F.array(*ys).alias("y"),
         F.array(~hold).alias("mask"), F.array(hold).alias("vmask"))
     data, n = _cached(rows)
     if n == 0:
@@ -581,7 +607,8 @@ def train_stack(train: DataFrame, feats) -> dict:
                        seed=STACK_NETS[t][2], early_stopping=True) for i, t in enumerate(targets)]
     weights = N.train_networks(data, specs, len(feats), max_iter=NET_MAX_ITER)
     data.unpersist()
-    return {t: (STACK_NETS[t][0], w, feats, means, stds, [],
+    scale = dict(zip(targets, (yscale["delta_peak"], yscale["peak_level"])))
+    return {t: (STACK_NETS[t][0], w, feats, means, stds, [], scale[t],
                 {"hidden": STACK_NETS[t][0], "alpha": STACK_NETS[t][1], "lr": STACK_LR})
             for t, w in zip(targets, weights)}
 
