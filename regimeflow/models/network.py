@@ -6,8 +6,11 @@ row count and the gradient sum over its training rows (and the error over
 its validation rows when early stopping is on).  The driver adds the L2
 term and takes one Adam step per network.  The loss is the one of a
 squared-error regressor with an L2 penalty,
-``0.5 * mean((f(x) - y)^2) + alpha * ||W||^2 / (2 n)``, so a pass over all
-rows gives exactly the full-batch gradient whatever the partitioning.
+``0.5 * mean((f(x) - y)^2) + alpha * ||W||^2 / (2 b)``, so a pass over all
+rows gives exactly the full-batch gradient whatever the partitioning.  b is
+the row count n, or a network's nominal batch size when it has one: a
+mini-batch regressor adds the penalty once per batch, so its objective
+weighs the penalty by 1/batch, not 1/n.
 
 Rows carry ``x`` (array of scaled features), ``y`` (array of targets),
 ``mask`` (array of booleans: is the row in training set s) and optionally
@@ -42,6 +45,7 @@ class NetSpec:
     lr: float
     seed: int = 38
     early_stopping: bool = False
+    batch: int | None = None
     tag: dict = field(default_factory=dict)
 
 
@@ -173,8 +177,9 @@ def train_networks(data, specs: list[NetSpec], n_in: int, max_iter: int = 300) -
                 active[j] = False
                 continue
             p, s = params[j], specs[j]
-            grad = (sums[o + 4:o + 4 + p.size] + s.alpha * wmask[j] * p) / n
-            loss = 0.5 * sse / n + 0.5 * s.alpha * float(((wmask[j] * p) ** 2).sum()) / n
+            b = min(s.batch, n) if s.batch else n
+            grad = sums[o + 4:o + 4 + p.size] / n + s.alpha * wmask[j] * p / b
+            loss = 0.5 * sse / n + 0.5 * s.alpha * float(((wmask[j] * p) ** 2).sum()) / b
             watch = 0.5 * vsse / vn if (s.early_stopping and vn > 0) else loss
             if watch < best[j] - TOL:
                 stall[j] = 0

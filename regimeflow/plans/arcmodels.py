@@ -49,6 +49,7 @@ NET_MAX_ITER = 300
 # Second-level networks: (hidden sizes, L2 penalty, seed) per stacked target.
 STACK_NETS = {"stack_delta_peak": ((25, 29), 0.7, 38), "stack_peak_level": ((13, 21), 0.1, 42)}
 STACK_LR = 0.01
+STACK_BATCH = 3               # nominal batch: sets the weight of the L2 penalty
 STACK_VALIDATION_SHARE = 10   # one row in ten held out for early stopping
 NN_COLUMNS = [f"nn_{t}" for t in NET_TARGETS]
 GBT_COLUMNS = [f"gbt_delta_peak_q{round(q * 100)}" for q in QUANTILES]
@@ -604,12 +605,13 @@ def train_stack(train: DataFrame, feats) -> dict:
         return {}
     targets = list(STACK_NETS)
     specs = [N.NetSpec(target=i, trainset=0, hidden=STACK_NETS[t][0], alpha=STACK_NETS[t][1], lr=STACK_LR,
-                       seed=STACK_NETS[t][2], early_stopping=True) for i, t in enumerate(targets)]
+                       seed=STACK_NETS[t][2], early_stopping=True, batch=STACK_BATCH)
+             for i, t in enumerate(targets)]
     weights = N.train_networks(data, specs, len(feats), max_iter=NET_MAX_ITER)
     data.unpersist()
     scale = dict(zip(targets, (yscale["delta_peak"], yscale["peak_level"])))
     return {t: (STACK_NETS[t][0], w, feats, means, stds, [], scale[t],
-                {"hidden": STACK_NETS[t][0], "alpha": STACK_NETS[t][1], "lr": STACK_LR})
+                {"hidden": STACK_NETS[t][0], "alpha": STACK_NETS[t][1], "lr": STACK_LR, "batch": STACK_BATCH})
             for t, w in zip(targets, weights)}
 
 
