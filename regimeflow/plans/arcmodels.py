@@ -234,22 +234,33 @@ def _net_oof(data: DataFrame, bundle) -> DataFrame:
     n_splits, knots, yscale = bundle["n_splits"], bundle["knots"], bundle["yscale"]
     nets = {t: [bundle["nets"][(t, bundle["chosen"][t], s)] for s in range(n_splits)] for t in NET_TARGETS}
 
+    def predict(X, s):
+        for t in NET_TARGETS:
+            hidden, w = nets[t][s]
+            yield t, _to_target_scale(N.forward(w, X, hidden), t, knots, yscale)
+
+    return data.mapInPandas(_held_out(predict, n_splits),
+                            "topic string, transition_date date, target string, prediction double")
+
+
+def _held_out(predict, n_splits: int):
+    """mapInPandas body: each row scored by the models of the one fold that tests it.
+
+    ``predict(X, fold)`` yields (target name, predictions) for a block of rows.
+    """
     def run(batches):
         for pdf in batches:
-            out = []
-            for _, r in pdf.iterrows():
-                tm = np.asarray(r["tmask"], bool)[:n_splits]
-                if not tm.any():
-                    continue
-                s = int(np.argmax(tm))
-                x = np.asarray(r["x"], float)[None, :]
-                for t in NET_TARGETS:
-                    hidden, w = nets[t][s]
-                    p = float(_to_target_scale(N.forward(w, x, hidden), t, knots, yscale)[0])
-                    out.append((r["topic"], r["transition_date"], t, p))
-            yield pd.DataFrame(out, columns=["topic", "transition_date", "target", "prediction"])
-
-    return data.mapInPandas(run, "topic string, transition_date date, target string, prediction double")
+            if pdf.empty:
+                continue
+            T = np.stack([np.asarray(v, bool)[:n_splits] for v in pdf["tmask"]])
+            X = np.stack([np.asarray(v, float) for v in pdf["x"]])
+            fold = np.where(T.any(axis=1), T.argmax(axis=1), -1)
+            for s in np.unique(fold[fold >= 0]):
+                rows = fold == s
+                keys = pdf.loc[rows, ["topic", "transition_date"]].reset_index(drop=True)
+                for name, p in predict(X[rows], int(s)):
+                    yield keys.assign(target=name, prediction=np.asarray(p, float))
+    return run
 
 
 # ---------------------------------------------------------------- quantile trees
@@ -308,21 +319,12 @@ def _tree_oof(data: DataFrame, bundle, quantiles) -> DataFrame:
     n_splits = bundle["n_splits"]
     trees = bundle["trees"]
 
-    def run(batches):
-        for pdf in batches:
-            out = []
-            for _, r in pdf.iterrows():
-                tm = np.asarray(r["tmask"], bool)[:n_splits]
-                if not tm.any():
-                    continue
-                s = int(np.argmax(tm))
-                x = np.asarray(r["x"], float)[None, :]
-                for q in quantiles:
-                    out.append((r["topic"], r["transition_date"], _qname(q),
-                                float(B.predict_ensemble(trees[(q, s)], x)[0])))
-            yield pd.DataFrame(out, columns=["topic", "transition_date", "target", "prediction"])
+    def predict(X, s):
+        for q in quantiles:
+            yield _qname(q), B.predict_ensemble(trees[(q, s)], X)
 
-    return data.mapInPandas(run, "topic string, transition_date date, target string, prediction double")
+    return data.mapInPandas(_held_out(predict, n_splits),
+                            "topic string, transition_date date, target string, prediction double")
 
 
 # ---------------------------------------------------------------- model store
@@ -518,11 +520,19 @@ def fit_quantile_boosting(spark: SparkSession, data_dir: str, cutoff: str = CUTO
     ])).alias("p")).select("topic", "transition_date", "p.quantile", "p.prediction")
 
 
+def _have_base_models(spark: SparkSession, model_dir: str) -> bool:
+    return _exists(spark, f"{model_dir}/networks") and _exists(spark, f"{model_dir}/quantile_trees")
+
+
 def stored_base_models(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, model_dir: str | None = None):
     """The stored networks and quantile trees, fitted and stored first when the folder has none."""
     model_dir = model_dir or default_model_dir(spark, data_dir, cutoff)
-    if not (_exists(spark, f"{model_dir}/networks") and _exists(spark, f"{model_dir}/quantile_trees")):
+    if not _have_base_models(spark, model_dir):
         fit_base_models(spark, data_dir, cutoff, model_dir)
+    return _load_base_models(spark, model_dir)
+
+
+def _load_base_models(spark: SparkSession, model_dir: str):
     nets = load_networks(spark, f"{model_dir}/networks") if _exists(spark, f"{model_dir}/networks") else {}
     trees, tf = (load_trees(spark, f"{model_dir}/quantile_trees")
                  if _exists(spark, f"{model_dir}/quantile_trees") else ({}, []))
@@ -546,8 +556,13 @@ def predict_from(rows: DataFrame, nets: dict, trees: dict, tree_feats) -> DataFr
 
 def predict_arcs(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, model_dir: str | None = None) -> DataFrame:
     """Forecasts of the stored networks and quantile trees for every arc event (zero-filled rows)."""
-    nets, trees, tf = stored_base_models(spark, data_dir, cutoff, model_dir)
-    return predict_from(MD.arc_tables(spark, data_dir)[1], nets, trees, tf)
+    model_dir = model_dir or default_model_dir(spark, data_dir, cutoff)
+    if _have_base_models(spark, model_dir):
+        score = MD.arc_tables(spark, data_dir)[1]
+    else:
+        _, score, _, _ = fit_base_models(spark, data_dir, cutoff, model_dir)
+    nets, trees, tf = _load_base_models(spark, model_dir)
+    return predict_from(score, nets, trees, tf)
 
 
 def _stack_frame(base: DataFrame, preds: DataFrame, base_feats) -> DataFrame:
@@ -645,10 +660,11 @@ def live_forecast(spark: SparkSession, data_dir: str, as_of=None, cutoff: str =
         const = MD.next_regime_classifier(spark, data_dir, cutoff=cutoff)
         panic = latest.select("topic", "date").join(const, ["topic", "date"]).select("topic", "panic_prob")
     starts = live_start_level(spark, data_dir, as_of)
-    nets, trees, tf = stored_base_models(spark, data_dir, cutoff, model_dir)
     stack_path = f"{model_dir}/stack"
     if not _exists(spark, stack_path):
+        # Fitting the stack fits and stores the base models as well.
         fit_stack(spark, data_dir, cutoff, model_dir)
+    nets, trees, tf = stored_base_models(spark, data_dir, cutoff, model_dir)
     stack = load_networks(spark, stack_path) if _exists(spark, stack_path) else {}
     predicted = set(NN_COLUMNS) | set(GBT_COLUMNS)
     wanted = sorted(({f for v in [*nets.values(), *stack.values()] for f in v[2]} | set(tf)) - predicted)
