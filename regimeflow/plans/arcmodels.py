@@ -59,9 +59,14 @@ def _qname(q: float) -> str:
     return f"delta_peak_q{round(q * 100)}"
 
 
+# Layout of the stored model tables; part of the default folder name, so a
+# newer layout never reads models stored under an older one.
+MODEL_FORMAT = 2
+
+
 def default_model_dir(spark: SparkSession, data_dir: str, cutoff: str) -> str:
-    """Model folder under the shared checkpoint folder, one per input folder and cut-off."""
-    key = hashlib.sha1(f"{data_dir}|{cutoff}".encode()).hexdigest()[:16]
+    """Model folder under the shared checkpoint folder, one per input folder, cut-off and layout."""
+    key = hashlib.sha1(f"{data_dir}|{cutoff}|{MODEL_FORMAT}".encode()).hexdigest()[:16]
     return f"{checkpoint_dir(spark)}/regimeflow-models/{key}"
 
 
