@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regimeflow.session import spread_groups
+
 
 def series_window(keys, order: str = "date") -> Window:
     return Window.partitionBy(*keys).orderBy(order)
@@ -66,7 +68,7 @@ def ewm_columns(df: DataFrame, keys, columns: dict, span: int, order: str = "dat
             pdf[f"{p}_std"] = np.sqrt(e.var(bias=False).clip(lower=0.0))
         return pdf[names]
 
-    out = df.groupBy(*keys).applyInPandas(run, schema)
+    out = spread_groups(df, *keys).groupBy(*keys).applyInPandas(run, schema)
     for col, p in columns.items():
         mean, std = f"{p}_mean", f"{p}_std"
         out = out.withColumns({mean: F.nanvl(F.col(mean), F.lit(None)), std: F.nanvl(F.col(std), F.lit(None))})

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from regimeflow.models.markov import fit_ms_regression, hamilton_filter
 from regimeflow.operators import regimes as R
 from regimeflow.plans.features import CUTOFF, feature_table
-from regimeflow.session import cut_lineage
+from regimeflow.session import cut_lineage, spread_groups
 
 FIT_RESPONSE = "ewm_zscore_flat"
 FILTER_RESPONSE = "ewm_zscore"
@@ -75,6 +75,7 @@ def fit_regime_params(features: DataFrame, k: int = 2, response: str = FIT_RESPO
     if cutoff is not None:
         rows = rows.where(F.col("date") <= F.lit(cutoff).cast("date"))
     rows = rows.select("topic", "date", response, *regressors)
+    rows = spread_groups(rows, "topic")
     return rows.groupBy("topic").applyInPandas(_fit_group(k, response, list(regressors)), PARAM_SCHEMA)
 
 

@@ -41,6 +41,20 @@ def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFr
     return F.broadcast(df) if n <= max_rows else df
 
 
+def spread_groups(df: DataFrame, *keys) -> DataFrame:
+    """Hash-partition ``df`` on its group keys into a fixed number of partitions.
+
+    Per-group model fits (one per symbol, order or topic) carry far more work
+    than bytes.  Adaptive execution merges small shuffle partitions by size, so
+    without this it packs every group of a small input into one task and the
+    fits run one after another.  A repartition with an explicit count is kept
+    as it is, and the ``groupBy`` that follows reuses it without a second shuffle.
+    """
+    spark = df.sparkSession
+    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, *keys)
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:
     """Write a result table as Parquet (the sink used by every job)."""
     writer = df.write.mode(mode)
