@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 # parameters) is broadcast.  Above it the join falls back to a shuffle join.
 BROADCAST_MAX_ROWS = 200_000
 
+# Partitions per core for per-group model fits (see spread_groups).
+GROUP_SPREAD = 4
+
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
     """The shared checkpoint folder the cluster names, or None if unset."""
@@ -49,9 +52,11 @@ def spread_groups(df: DataFrame, *keys) -> DataFrame:
     without this it packs every group of a small input into one task and the
     fits run one after another.  A repartition with an explicit count is kept
     as it is, and the ``groupBy`` that follows reuses it without a second shuffle.
+    There are ``GROUP_SPREAD`` partitions per core so that groups that hash to
+    the same partition do not hold up the others: free cores take the next task.
     """
     spark = df.sparkSession
-    n = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    n = max(GROUP_SPREAD * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return df.repartition(n, *keys)
 
 

@@ -226,3 +226,21 @@ def test_acf_and_pacf_match_numpy(spark):
         phi = [phi[j] - pkk * phi[k - 2 - j] for j in range(k - 1)] + [pkk]
         out.append(pkk)
     assert np.allclose(p.pacf, out)
+
+
+def test_spread_groups_keeps_its_partition_count_and_groups(spark):
+    from regimeflow.session import GROUP_SPREAD, spread_groups
+
+    # Three groups of very different sizes, one of them holding most rows.
+    rows = [("a", i, float(i)) for i in range(500)] + [("b", 0, 1.0), ("c", 0, 2.0), ("c", 1, None)]
+    df = spark.createDataFrame(rows, "k string, i int, x double")
+    spread = spread_groups(df, "k")
+    want = max(GROUP_SPREAD * spark.sparkContext.defaultParallelism,
+               int(spark.conf.get("spark.sql.shuffle.partitions")))
+    assert spread.rdd.getNumPartitions() == want
+
+    def total(pdf):
+        return pd.DataFrame({"k": [pdf["k"].iloc[0]], "n": [len(pdf)], "s": [pdf["x"].sum()]})
+
+    got = spread.groupBy("k").applyInPandas(total, "k string, n long, s double").collect()
+    assert {r["k"]: (r["n"], r["s"]) for r in got} == {"a": (500, float(sum(range(500)))), "b": (1, 1.0), "c": (2, 2.0)}
