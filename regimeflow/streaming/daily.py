@@ -25,7 +25,7 @@ from regimeflow.operators.daily import DAILY_STAT_COLUMNS, daily_sentiment_stats
 from regimeflow.sources.articles import dated_clean_articles
 from regimeflow.sources.scores import article_field_sentiment
 from regimeflow.streaming import store
-from regimeflow.streaming.pages import file_stream
+from regimeflow.streaming.pages import FILES_PER_TRIGGER, file_stream
 
 LANDED_COLUMNS = "row_id bigint, topic string, title string, description string, source string, " \
                  "published_at string, url string, fetched_at timestamp"
@@ -78,7 +78,7 @@ def _process(spark: SparkSession, root: str):
 
 
 def stream_daily(spark: SparkSession, landed_path: str, scores_path: str, root: str,
-                 max_files_per_trigger: int = 1) -> None:
+                 max_files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Run the two input streams until every landed file is processed (restartable)."""
     landed = file_stream(spark, landed_path, LANDED_COLUMNS, max_files_per_trigger)
     scores = file_stream(spark, scores_path, SCORE_COLUMNS, max_files_per_trigger)

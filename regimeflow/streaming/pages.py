@@ -50,7 +50,13 @@ def _process(spark: SparkSession, root: str, plan: DataFrame):
     return run
 
 
-def file_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int = 1) -> DataFrame:
+# Landed files taken per micro-batch.  Each batch re-reads the state of the
+# partitions it touches, so a large landing folder is better read in few
+# large batches; results do not depend on where the batches are cut.
+FILES_PER_TRIGGER = 1000
+
+
+def file_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A Parquet file stream over a landing folder, or over one landed file."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if path.rstrip("/").endswith(".parquet"):
@@ -60,7 +66,7 @@ def file_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigg
 
 
 def stream_pages(spark: SparkSession, pages_path: str, plan: DataFrame, root: str,
-                 max_files_per_trigger: int = 1) -> None:
+                 max_files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Run the page stream until every landed file is processed (restartable)."""
     src = file_stream(spark, pages_path, PAGE_COLUMNS, max_files_per_trigger)
     q = (src.writeStream.foreachBatch(_process(spark, root, plan))
