@@ -16,8 +16,9 @@ def deal_groups(members: DataFrame, group: str, member: str, weight: str, limit:
 
     A group heavier than ``limit`` is cut into blocks by a hash of the member,
     and every two of its blocks meet in a cell of their own; all other groups
-    have one cell.  Adds ``block`` (the member's own), ``cell`` (a hash of
-    group and blocks) and ``task``, over which light cells are packed together.
+    have one cell.  Adds ``block`` (the member's own), ``own`` (whether
+    the cell holds this block alone), ``cell`` (a hash of group and blocks) and
+    ``task``, over which light cells are packed together.
     Each member is repeated once for each block of its group, so a group of n
     members costs n * n / limit rows, not n * n.
     """
@@ -27,6 +28,7 @@ def deal_groups(members: DataFrame, group: str, member: str, weight: str, limit:
     dealt = members.join(maybe_broadcast(heavy), group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
     dealt = dealt.withColumn("block", F.pmod(F.xxhash64(member), "blocks").cast("int"))
     dealt = dealt.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    dealt = dealt.withColumn("own", F.col("block") == F.col("other"))
     cell = F.xxhash64(group, F.least("block", "other"), F.greatest("block", "other"))
     tasks = GROUP_SPREAD * max(members.sparkSession.sparkContext.defaultParallelism, int(total // limit))
     return dealt.withColumn("cell", cell).withColumn("task", F.pmod("cell", F.lit(tasks))).drop("blocks", "other")
