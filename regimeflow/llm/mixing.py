@@ -79,19 +79,44 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int
     text enter together.  Null sources are one source; null texts have no words;
     a source without words gives nothing.  The result depends on the rows alone.
     """
-    place = F.xxhash64("doc_id", "text")
-    sized = stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), place.alias("place")))
+    sized = _sized(docs)
+    return _with_passes(sized, _budgets(sized, weights, most)).select(
+        "doc_id", "size", "source_size", "target", "passes", (F.col("size") * F.col("passes")).alias("taken")
+    )
+
+
+def repeat_by_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, most: int = MOST_PASSES) -> DataFrame:
+    """The documents, with all their columns, each as often as the mix takes it."""
+    budgets = _budgets(_sized(docs), weights, most)
+    placed = docs.select(F.struct("*").alias("doc"), "source", _place().alias("place"))
+    taken = _with_passes(placed, budgets).where("passes > 0")
+    return taken.select("doc", F.explode(F.expr("sequence(1, passes)")).alias("pass")).select("doc.*")
+
+
+def _place() -> Column:
+    """Where a document stands among those of its source: a hash of its id and text."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _sized(docs: DataFrame) -> DataFrame:
+    return stored(docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), _place().alias("place")))
+
+
+def _budgets(sized: DataFrame, weights: tuple[float, ...], most: int) -> DataFrame:
+    """One row per source (``of``): its size, target and whole passes, and what meets the rest of its budget."""
     targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), weights, most)
     whole = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
     budget = F.col("target") - F.col("whole") * F.col("source_size")
-    state = stored(targets.withColumn("whole", whole.cast("int")).withColumn("budget", budget))
-    edges = _thresholds(sized, state.select(F.col("source").alias("of"), "budget"))
-    mixed = sized.join(state.drop("budget"), sized.source.eqNullSafe(state.source)).drop(state.source)
-    mixed = mixed.join(edges, mixed.source.eqNullSafe(edges.of), "left")
-    extra = ((_cell(LEVELS) < F.col("threshold")) | F.col("place").eqNullSafe(F.col("filler"))).cast("int")
-    return mixed.withColumn("passes", F.col("whole") + F.coalesce(extra, F.lit(0))).select(
-        "doc_id", "size", "source_size", "target", "passes", (F.col("size") * F.col("passes")).alias("taken")
-    )
+    targets = stored(targets.withColumn("whole", whole.cast("int")).withColumn("budget", budget))
+    rest = _thresholds(sized, targets.select(F.col("source").alias("of"), "budget"))
+    return stored(targets.join(rest, targets.source.eqNullSafe(rest.of), "left").drop("of").withColumnRenamed("source", "of"))
+
+
+def _with_passes(placed: DataFrame, budgets: DataFrame) -> DataFrame:
+    """Documents with ``source`` and ``place``, and how often the mix takes them."""
+    extra = (_cell(LEVELS) < F.col("threshold")) | F.col("place").eqNullSafe(F.col("filler"))
+    passes = F.col("whole") + F.coalesce(extra.cast("int"), F.lit(0))
+    return placed.join(budgets, placed.source.eqNullSafe(budgets.of)).withColumn("passes", passes)
 
 
 def _cell(level: int) -> Column:

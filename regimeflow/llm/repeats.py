@@ -90,12 +90,13 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     """
     spans = repeated_spans(docs, least_words).groupBy(F.col("doc_id").alias("of"))
     spans = spans.agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    rows, text = docs.select(F.struct("*").alias("doc")), F.col("doc.text")
     begins = F.concat(F.array(F.lit(0)), F.col("spans.end"))
-    ends = F.concat(F.col("spans.start"), F.array(F.length("text")))
-    kept = F.zip_with(begins, ends, lambda a, b: F.substring("text", a + 1, b - a))
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(F.array_join(kept, ""))
-    joined = docs.join(spans, docs.doc_id == F.col("of"), "left").withColumn("text", text)
-    return joined.select(*docs.columns)
+    ends = F.concat(F.col("spans.start"), F.array(F.length(text)))
+    kept = F.array_join(F.zip_with(begins, ends, lambda a, b: F.substring(text, a + 1, b - a)), "")
+    left = F.when(F.col("spans").isNull(), text).otherwise(kept)
+    joined = rows.join(spans, F.col("doc.doc_id") == F.col("of"), "left")
+    return joined.select(F.col("doc").withField("text", left).alias("doc")).select("doc.*")
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -143,14 +143,17 @@ def redact_secrets(docs: DataFrame, mark: str = "[secret]", scope: int = SCOPE)
     """
     found = secret_spans(docs, scope).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
     found = maybe_broadcast(stored(found.select(F.col("doc_id").alias("of"), "text_hash", "spans")))
-    same = docs.doc_id.eqNullSafe(F.col("of")) & (F.xxhash64(docs.text) == F.col("text_hash"))
+    rows, text = docs.select(F.struct("*").alias("doc")), F.col("doc.text")
+    same = F.col("doc.doc_id").eqNullSafe(F.col("of")) & (F.xxhash64(text) == F.col("text_hash"))
     # A span that starts inside an earlier one is covered by that one's mark, or lengthens it.
     whole = F.filter("spans", lambda s: s["start"] >= s["after"])
-    kept = F.transform(whole, lambda s: F.substring(docs.text, s["after"] + 1, s["start"] - s["after"]))
-    rest = F.substring(docs.text, F.array_max(F.col("spans.end")) + 1, F.length(docs.text))
-    text = F.when(F.col("spans").isNull(), docs.text).otherwise(F.array_join(F.concat(kept, F.array(rest)), mark))
-    new = {"text": text} | ({"n_chars": F.length(text).cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
-    return docs.join(found, same, "left").select(*(new.get(c, docs[c]).alias(c) for c in docs.columns))
+    kept = F.transform(whole, lambda s: F.substring(text, s["after"] + 1, s["start"] - s["after"]))
+    rest = F.substring(text, F.array_max(F.col("spans.end")) + 1, F.length(text))
+    masked = F.when(F.col("spans").isNull(), text).otherwise(F.array_join(F.concat(kept, F.array(rest)), mark))
+    doc = F.col("doc").withField("text", masked)
+    if "n_chars" in docs.columns:
+        doc = doc.withField("n_chars", F.length(masked).cast(docs.schema["n_chars"].dataType))
+    return rows.join(found, same, "left").select(doc.alias("doc")).select("doc.*")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
