@@ -28,7 +28,7 @@ from pyspark.sql.types import _parse_datatype_string
 from regimeflow.llm.words import text_slices
 
 #: Encoded chunks of text that a task remembers; it starts anew when there are more.
-REMEMBERED = 400_000
+REMEMBERED = 150_000
 #: Chunks between two blanks that are encoded before their tokens are handed on.
 AT_A_TIME = 50_000
 

@@ -49,6 +49,13 @@ FEATURES = (
 _WORD = re.compile(r"[^\W_]+(?:[@$!0-9*][^\W_]+)*")
 
 
+def _pieces(frames: Iterator[pd.DataFrame], rows: int = 1_000) -> Iterator[pd.DataFrame]:
+    """The frames in pieces, so that what is made of them stays small."""
+    for frame in frames:
+        for i in range(0, len(frame), rows):
+            yield frame.iloc[i : i + rows]
+
+
 def _terms(text: str) -> set[str]:
     """The words of a text, and the beginnings of its longer words, marked by a star."""
     words = set(_WORD.findall(text.lower()))
@@ -62,7 +69,7 @@ def toxic_terms(labelled: DataFrame) -> DataFrame:
     """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in _pieces(frames):
             found: dict[str, list[int]] = {}
             for text, toxic in zip(frame["text"], frame["toxic"]):
                 for term in _terms(text):
@@ -138,7 +145,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, fitted_rows: int = FITT
     sent = docs.sparkSession.sparkContext.broadcast(terms)
 
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+        for frame in _pieces(frames):
             made = pd.DataFrame([text_features(t, sent.value) for t in frame["text"]], columns=FEATURES, index=frame.index)
             yield pd.concat([frame.drop(columns="text"), made], axis=1)
 
