@@ -33,8 +33,9 @@ ENDING = 4
 STRETCH = 512
 #: Tokens that each state is taken to have seen, spread as in the corpus.
 PRIOR = 100.0
-#: The most frequent words, whose counts every task holds; other words are joined with theirs.
-FREQUENT = 1 << 18
+#: A word that is at least one in so many tokens is frequent.  There are no more such words than this, and
+#: every task holds their counts; other words are joined with theirs.
+FREQUENT = 1 << 22
 
 
 class Model(NamedTuple):
@@ -181,7 +182,8 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     tokens[by_class["class"]], words[by_class["class"]] = by_class["n"], by_class["words"]
     sequences = stored(learnt.mapInArrow(_class_sequences, "classes binary"))
     model = train(sequences, (tokens + 1) / (tokens + 1).sum())
-    frequent = counts.orderBy(F.desc("n"), "word").limit(FREQUENT).select("word", "n").toPandas().sort_values("word")
+    total = int(tokens.sum())
+    frequent = counts.where(F.col("n") > total / FREQUENT).where("n > 1").select("word", "n").toPandas().sort_values("word")
     sent = docs.sparkSession.sparkContext.broadcast(
         (tuple(model), np.log10(tokens + words + 1), frequent["word"].to_numpy(), frequent["n"].to_numpy())
     )
@@ -191,7 +193,6 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
     )
     # A document has one row of its own, with n_tokens, and one for each word that is not frequent.
     seen = F.when(F.col("n_tokens").isNull(), F.col("n"))
-    total = int(tokens.sum())
     copies = F.count("n_tokens")
     sums = (
         scored.join(counts.select("word", "n"), "word", "left")
