@@ -123,11 +123,47 @@ def filter_regimes(features: DataFrame, params: DataFrame, response: str = FILTE
     return joined.groupBy("topic").applyInPandas(fn, out_schema)
 
 
-def regime_table(spark: SparkSession, data_dir: str, k: int = 2, threshold: float = THRESHOLD) -> DataFrame:
-    """Feature rows with regime_prob and regime under parameters fitted per topic."""
+def with_shared_params(features: DataFrame, params: DataFrame, k: int = 2, regressors=REGRESSORS) -> DataFrame:
+    """Parameters for every topic of ``features``: its own, or those shared by all topics.
+
+    A topic whose history is too short for a fit of its own, or which starts
+    after the cut-off, gets the mean of the fitted topics' parameters, weighted
+    by their observations.  States are ordered by intercept in every fit, so
+    state i means the same for all.
+    """
+    fitted = params.where("intercepts is not null")
+
+    def mean(value):
+        return F.sum(value * F.col("n_obs")) / F.sum("n_obs")
+
+    def table(name, width):
+        return F.array(*(F.array(*(mean(F.col(name)[i][j]) for j in range(width))) for i in range(k)))
+
+    shared = fitted.agg(
+        F.count("*").alias("fits"),
+        mean(F.col("sigma")).alias("shared_sigma"),
+        F.array(*(mean(F.col("intercepts")[i]) for i in range(k))).alias("shared_intercepts"),
+        table("slopes", len(list(regressors))).alias("shared_slopes"),
+        table("transition", k).alias("shared_transition"),
+    ).where("fits > 0")
+    names = ("sigma", "intercepts", "slopes", "transition")
+    own = features.select("topic").distinct().join(fitted.select("topic", *names), "topic", "left")
+    return own.join(F.broadcast(shared), how="left").select(
+        "topic", *(F.coalesce(n, f"shared_{n}").alias(n) for n in names)
+    )
+
+
+def regime_table(spark: SparkSession, data_dir: str, k: int = 2, threshold: float = THRESHOLD,
+                 params: DataFrame | None = None) -> DataFrame:
+    """Feature rows with regime_prob and regime under frozen parameters.
+
+    ``params`` is a table that ``fit_regime_model`` returned, perhaps stored
+    earlier; with it no later row changes an earlier result.  Without it the
+    parameters are fitted first.
+    """
     ft = cut_lineage(feature_table(spark, data_dir))
-    params = cut_lineage(fit_regime_params(ft, k=k))
-    return cut_lineage(filter_regimes(ft, params, threshold=threshold))
+    params = cut_lineage(fit_regime_params(ft, k=k)) if params is None else params
+    return cut_lineage(filter_regimes(ft, with_shared_params(ft, params, k), threshold=threshold))
 
 
 def fit_regime_model(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
@@ -135,9 +171,10 @@ def fit_regime_model(spark: SparkSession, data_dir: str, k: int = 2) -> DataFram
     return fit_regime_params(cut_lineage(feature_table(spark, data_dir)), k=k)
 
 
-def filter_regime_probabilities(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD) -> DataFrame:
-    """Causal panic-state probability and 0/1 regime per topic and day."""
-    return regime_table(spark, data_dir, threshold=threshold).select("topic", "date", "regime_prob", "regime")
+def filter_regime_probabilities(spark: SparkSession, data_dir: str, threshold: float = THRESHOLD,
+                                params: DataFrame | None = None) -> DataFrame:
+    """Causal panic-state probability and 0/1 regime per topic and day, under stored parameters if given."""
+    return regime_table(spark, data_dir, threshold=threshold, params=params).select("topic", "date", "regime_prob", "regime")
 
 
 def regime_transition_matrix(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
