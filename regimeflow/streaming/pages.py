@@ -59,7 +59,7 @@ FILES_PER_TRIGGER = 1000
 def file_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     """A Parquet file stream over a landing folder, or over one landed file."""
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-    if path.rstrip("/").endswith(".parquet"):
+    if not store.is_folder(spark, path):
         folder, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)

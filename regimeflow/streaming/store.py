@@ -12,6 +12,7 @@ import os
 import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from regimeflow.session import checkpoint_dir
 
@@ -55,9 +56,21 @@ def read_batches(spark: SparkSession, table: str, schema) -> DataFrame:
 
 
 def overwrite_partitions(df: DataFrame, table: str, partition_by) -> None:
-    """Replace only the partitions present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(table))
+    """Replace only the partitions present in ``df`` (dynamic partition overwrite).
+
+    Folders are named by a hash of the partition's values, which stay ordinary
+    columns: as folder names, empty text would come back as null.
+    """
+    values = F.to_json(F.struct(*partition_by), {"ignoreNullFields": "false"})
+    (df.withColumn("partition_key", F.concat(F.lit("k"), F.md5(values)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("partition_key").parquet(table))
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder of files rather than one file."""
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
 
 
 def exists(spark: SparkSession, path: str) -> bool:

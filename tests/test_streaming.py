@@ -1,12 +1,15 @@
 """Streamed daily sentiment does not depend on how the input is cut into files and batches."""
 
 import os
+import shutil
 
 import pandas as pd
 
 from compare import assert_same_rows
 from regimeflow.operators.daily import DAILY_STAT_COLUMNS
+from regimeflow.plans.ingest import collect_topic_news
 from regimeflow.streaming.daily import read_daily, stream_daily
+from regimeflow.streaming.pages import stream_topic_pages
 
 
 def _land(frame: pd.DataFrame, folder: str, chunks: list[pd.DataFrame]) -> None:
@@ -37,3 +40,15 @@ def test_many_small_batches_equal_one_run(spark, data_root, tmp_path):
     one = read_daily(spark, f"{tmp_path}/one").select(*cols).toPandas()
     assert len(one) > 0
     assert_same_rows(many, one)
+
+
+def test_pages_in_a_folder_and_without_a_topic_equal_the_batch_job(spark, data_root, tmp_path):
+    src = os.path.join(data_root, "sf0.001")
+    shutil.copy(f"{src}/fetch_plan.parquet", tmp_path)
+    pages = pd.read_parquet(f"{src}/news_pages.parquet")
+    pages.loc[pages.index % 5 == 0, "topic"] = ""
+    _land(pages, f"{tmp_path}/news_pages.parquet", [pages.iloc[::2], pages.iloc[1::2]])
+    streamed = stream_topic_pages(spark, str(tmp_path), str(tmp_path / "state")).toPandas()
+    batch = collect_topic_news(spark, str(tmp_path)).select(*streamed.columns).toPandas()
+    assert (batch["topic"] == "").any()
+    assert_same_rows(streamed, batch)
