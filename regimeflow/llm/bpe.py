@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import _parse_datatype_string
 
+from regimeflow.llm.scratch import limit_batches
 from regimeflow.llm.words import text_slices
 
 #: Encoded chunks of text that a task remembers; it starts anew when there are more.
@@ -218,6 +219,7 @@ def _for_each_text(docs: DataFrame, path: str | None, columns: dict[str, str], r
 
     The driver reads the vocabulary file and sends its text along.
     """
+    limit_batches(docs.sparkSession)
     with open(path or default_vocabulary(), encoding="utf-8") as file:
         definition = docs.sparkSession.sparkContext.broadcast(file.read())
     kinds = [to_arrow_type(_parse_datatype_string(kind)) for kind in columns.values()]

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from regimeflow.llm.components import connected_components
 from regimeflow.llm.linking import by_task, deal_groups, spanning_links
-from regimeflow.llm.scratch import stored
+from regimeflow.llm.scratch import limit_batches, stored
 from regimeflow.llm.words import mix, shingle_sets, split_words, text_slices
 from regimeflow.session import maybe_broadcast
 
@@ -66,6 +66,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, shingle: int = 5) -> Dat
     without ``doc_id``, which is kept with a null component.  Rows that repeat a
     ``doc_id`` are one document for the component, whatever their texts.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     sketches = stored(
         texts.mapInArrow(

@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regimeflow.session import checkpoint_dir
 
+#: Bytes of rows that Spark hands to Python at a time.  By default it counts rows, whatever their texts weigh.
+BATCH_BYTES = 2 << 20
 #: Folders made by this process, removed by ``release``.
 _made: list[str] = []
 
@@ -26,6 +28,13 @@ def shared_folder(spark: SparkSession) -> str:
     raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Bound the memory of the batches that go to Python, unless the session has a bound of its own."""
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, str(BATCH_BYTES))
+
+
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` to the shared folder and return a scan of the written table.
 

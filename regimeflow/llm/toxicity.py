@@ -22,7 +22,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regimeflow.llm.scratch import stored
+from regimeflow.llm.scratch import limit_batches, stored
 from regimeflow.session import maybe_broadcast
 
 #: Labelled documents that the trees and the calibration are fitted on, at most; a hash of the id picks them.
@@ -134,6 +134,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, fitted_rows: int = FITT
     The word list counts all labelled rows.  Trees and calibration are fitted on
     about ``fitted_rows`` of them at most, one in four for the calibration.
     """
+    limit_batches(docs.sparkSession)
     text = F.coalesce("text", F.lit("")).alias("text")
     labelled = labelled.where("toxic in (0, 1)").select("doc_id", text, F.col("toxic").cast("int").alias("toxic"))
     labelled = stored(labelled)
