@@ -12,7 +12,6 @@ prediction never depends on how the rows are partitioned.
 
 from __future__ import annotations
 
-import datetime as dt
 import hashlib
 import json
 
@@ -28,11 +27,11 @@ from pyspark.sql import types as T
 from regimeflow.models import boosting as B
 from regimeflow.models import network as N
 from regimeflow.models.parallel import partition_sums, training_partitions
+from regimeflow.plans import live
 from regimeflow.plans import modeling as MD
 from regimeflow.plans.features import CUTOFF
-from regimeflow.plans.live import live_features, live_start_level
-from regimeflow.plans.regimes import regime_table
-from regimeflow.session import checkpoint_dir, cut_lineage
+from regimeflow.plans.regimes import fit_regime_params, regimes_of
+from regimeflow.session import checkpoint_dir, cut_lineage, write_table
 
 NET_TARGETS = ("peak_level", "t_up", "t_half", "delta_peak")
 QUANTILES = (0.1, 0.5, 0.9)
@@ -66,8 +65,11 @@ MODEL_FORMAT = 2
 
 def default_model_dir(spark: SparkSession, data_dir: str, cutoff: str) -> str:
     """Model folder under the shared checkpoint folder, one per input folder, cut-off and layout."""
+    folder = checkpoint_dir(spark)
+    if not folder:
+        raise ValueError("name a model folder, or set spark.checkpoint.dir to a folder that all executors share")
     key = hashlib.sha1(f"{data_dir}|{cutoff}|{MODEL_FORMAT}".encode()).hexdigest()[:16]
-    return f"{checkpoint_dir(spark)}/regimeflow-models/{key}"
+    return f"{folder}/regimeflow-models/{key}"
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -452,16 +454,17 @@ def score_trees(df: DataFrame, trees: dict, feats, key_cols) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
-def _arc_inputs(spark, data_dir, cutoff):
+def _arc_inputs(spark, data_dir, cutoff, reg=None):
     """(training-mode arcs, their rows up to the cut-off, zero-filled scoring arcs)."""
-    arcs, score = MD.arc_tables(spark, data_dir)
+    arcs, score = MD.arc_tables(spark, data_dir, reg)
     return arcs, arcs.where(F.col("transition_date") <= _cut(cutoff)), score
 
 
-def fit_base_models(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, model_dir: str | None = None):
+def fit_base_models(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, model_dir: str | None = None,
+                    reg: DataFrame | None = None):
     """Tune and fit the networks and quantile trees, store the chosen ones; returns both bundles."""
     model_dir = model_dir or default_model_dir(spark, data_dir, cutoff)
-    arcs, train, score = _arc_inputs(spark, data_dir, cutoff)
+    arcs, train, score = _arc_inputs(spark, data_dir, cutoff, reg)
     nb = tune_networks(train, cutoff)
     tb = tune_boosting(train)
     nets = _final_networks(nb)
@@ -529,11 +532,12 @@ def _have_base_models(spark: SparkSession, model_dir: str) -> bool:
     return _exists(spark, f"{model_dir}/networks") and _exists(spark, f"{model_dir}/quantile_trees")
 
 
-def stored_base_models(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, model_dir: str | None = None):
+def stored_base_models(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, model_dir: str | None = None,
+                       reg: DataFrame | None = None):
     """The stored networks and quantile trees, fitted and stored first when the folder has none."""
     model_dir = model_dir or default_model_dir(spark, data_dir, cutoff)
     if not _have_base_models(spark, model_dir):
-        fit_base_models(spark, data_dir, cutoff, model_dir)
+        fit_base_models(spark, data_dir, cutoff, model_dir, reg)
     return _load_base_models(spark, model_dir)
 
 
@@ -575,7 +579,8 @@ def _stack_frame(base: DataFrame, preds: DataFrame, base_feats) -> DataFrame:
         preds, ["topic", "transition_date"])
 
 
-def fit_stack(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, model_dir: str | None = None) -> DataFrame:
+def fit_stack(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, model_dir: str | None = None,
+              reg: DataFrame | None = None) -> DataFrame:
     """Second-level networks for delta_peak and peak level on base features and held-out base forecasts.
 
     Training events carry the walk-forward held-out forecasts of the base
@@ -584,7 +589,7 @@ def fit_stack(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, model_di
     networks stop early on a fixed tenth of the training events.
     """
     model_dir = model_dir or default_model_dir(spark, data_dir, cutoff)
-    arcs, _, nb, tb = fit_base_models(spark, data_dir, cutoff, model_dir)
+    arcs, _, nb, tb = fit_base_models(spark, data_dir, cutoff, model_dir, reg)
     out_schema = "topic string, transition_date date, stack_delta_peak double, stack_peak_level double"
     base_feats = tb["features"]
     if not base_feats or "oof" not in nb or "oof" not in tb:
@@ -635,26 +640,26 @@ def train_stack(train: DataFrame, feats) -> dict:
             for t, w in zip(targets, weights)}
 
 
-def _default_as_of(reg: DataFrame):
-    last = reg.agg(F.max("date")).first()[0]
-    return (last + dt.timedelta(days=1)) if last else dt.date.today()
-
-
 def live_forecast(spark: SparkSession, data_dir: str, as_of=None, cutoff: str = CUTOFF,
                   model_dir: str | None = None) -> DataFrame:
     """Per topic as of a date: regime, panic and early-spike probabilities and stacked peak forecasts.
 
-    Reads only rows dated on or before ``as_of``; models come from the
-    store (fitted and stored first when it has none).
+    Reads only rows dated on or before ``as_of``.  Regime parameters and models
+    come from ``model_dir``; those that it lacks are fitted to the same rows and
+    stored first.  Without a folder of its own, an ``as_of`` before ``cutoff``
+    has its own models, so none has seen later rows.
     """
+    if as_of is not None:
+        cutoff = min(str(cutoff), str(as_of))
     model_dir = model_dir or default_model_dir(spark, data_dir, cutoff)
-    reg = regime_table(spark, data_dir)
-    as_of = as_of or _default_as_of(reg)
-    upto = reg.where(F.col("date") <= _cut(as_of))
+    features, as_of = live.features_upto(spark, data_dir, as_of)
+    if not _exists(spark, f"{model_dir}/regimes/_SUCCESS"):
+        write_table(fit_regime_params(features), f"{model_dir}/regimes", mode="error")
+    upto = regimes_of(features, params=spark.read.parquet(f"{model_dir}/regimes"))
     latest = upto.groupBy("topic").agg(F.max("date").alias("date")).join(upto, ["topic", "date"])
     clf_path = f"{model_dir}/next_regime"
     if not _exists(spark, f"{clf_path}/model"):
-        MD.next_regime_classifier(spark, data_dir, cutoff=cutoff, model_dir=model_dir)
+        MD.next_regime_classifier(spark, data_dir, cutoff=cutoff, model_dir=model_dir, reg=upto)
     if _exists(spark, f"{clf_path}/model"):
         clf = RandomForestClassificationModel.load(f"{clf_path}/model")
         x = VectorAssembler(inputCols=MD.REGIME_FEATURES, outputCol="_x").transform(
@@ -662,18 +667,18 @@ def live_forecast(spark: SparkSession, data_dir: str, as_of=None, cutoff: str =
         panic = clf.transform(x).select("topic", vector_to_array("_proba")[1].alias("panic_prob"))
     else:
         # Training saw one class only: the classifier is that constant class.
-        const = MD.next_regime_classifier(spark, data_dir, cutoff=cutoff)
+        const = MD.next_regime_classifier(spark, data_dir, cutoff=cutoff, reg=upto)
         panic = latest.select("topic", "date").join(const, ["topic", "date"]).select("topic", "panic_prob")
-    starts = live_start_level(spark, data_dir, as_of)
+    starts = live.start_levels(upto, MD.early_spike_classifier(spark, data_dir, cutoff, reg=upto))
     stack_path = f"{model_dir}/stack"
     if not _exists(spark, stack_path):
         # Fitting the stack fits and stores the base models as well.
-        fit_stack(spark, data_dir, cutoff, model_dir)
-    nets, trees, tf = stored_base_models(spark, data_dir, cutoff, model_dir)
+        fit_stack(spark, data_dir, cutoff, model_dir, upto)
+    nets, trees, tf = stored_base_models(spark, data_dir, cutoff, model_dir, upto)
     stack = load_networks(spark, stack_path) if _exists(spark, stack_path) else {}
     predicted = set(NN_COLUMNS) | set(GBT_COLUMNS)
     wanted = sorted(({f for v in [*nets.values(), *stack.values()] for f in v[2]} | set(tf)) - predicted)
-    long = live_features(spark, data_dir, as_of, feature_cols=wanted or None)
+    long = live.feature_rows(upto, starts, wanted or None)
     wide = long.groupBy("topic", "transition_date").pivot("feature", wanted or None).agg(F.first("value"))
     base = predict_from(wide, nets, trees, tf).drop("spread")
     feats = wide.join(base, ["topic", "transition_date"])

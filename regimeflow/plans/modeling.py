@@ -54,14 +54,14 @@ def _score(model, constant, df: DataFrame, features_col: str, out: str) -> DataF
 
 
 def next_regime_classifier(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
-                           model_dir: str | None = None) -> DataFrame:
+                           model_dir: str | None = None, reg: DataFrame | None = None) -> DataFrame:
     """Probability that tomorrow's row is in the panic regime, for every row.
 
     Trained on rows up to the cut-off with a next-row label, pooled over
     topics.  The fitted forest is stored with its feature order when
-    ``model_dir`` is given.
+    ``model_dir`` is given.  ``reg`` takes a regime table that is at hand.
     """
-    reg = regime_table(spark, data_dir)
+    reg = regime_table(spark, data_dir) if reg is None else reg
     w = Window.partitionBy("topic").orderBy("date")
     rows = reg.withColumn("regime_next", F.lead("regime", 1).over(w))
     rows = VectorAssembler(inputCols=REGIME_FEATURES, outputCol="_x").transform(
@@ -123,13 +123,14 @@ def regime_classification_report(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def early_spike_classifier(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
-                           model_dir: str | None = None) -> DataFrame:
+                           model_dir: str | None = None, reg: DataFrame | None = None) -> DataFrame:
     """Probability that a transition spikes early, from its 30 preceding returns.
 
     Trained on labelled events up to the cut-off, pooled over topics.  Every
-    transition with look-back history is scored; the others get 0.5.
+    transition with look-back history is scored; the others get 0.5.  ``reg``
+    takes a regime table that is at hand.
     """
-    reg = regime_table(spark, data_dir)
+    reg = regime_table(spark, data_dir) if reg is None else reg
     rets = E.lookback_returns(reg)
     ev = E.event_windows(reg)
     labels = ev.select("topic", "transition_date", E.spike_timing(ev).alias("early_spike"))
@@ -169,10 +170,10 @@ def _arc_mode(t: DataFrame, mode: str) -> DataFrame:
     return t.na.fill(0, subset=[c for c in feats if c != "t_half_censored"])
 
 
-def arc_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def arc_tables(spark: SparkSession, data_dir: str, reg: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Both arc tables (train, score) from one checkpointed build."""
-    reg = regime_table(spark, data_dir)
-    probs = early_spike_classifier(spark, data_dir)
+    reg = regime_table(spark, data_dir) if reg is None else reg
+    probs = early_spike_classifier(spark, data_dir, reg=reg)
     raw = cut_lineage(arc_table_from(reg, probs, mode="raw"))
     return _arc_mode(raw, "train"), _arc_mode(raw, "score")
 
@@ -180,7 +181,7 @@ def arc_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame
 def arc_table(spark: SparkSession, data_dir: str, mode: str = "train") -> DataFrame:
     """The arc table: one row per transition, complete rows (train) or zero-filled (score)."""
     reg = regime_table(spark, data_dir)
-    probs = early_spike_classifier(spark, data_dir)
+    probs = early_spike_classifier(spark, data_dir, reg=reg)
     return cut_lineage(arc_table_from(reg, probs, mode))
 
 

@@ -153,6 +153,12 @@ def with_shared_params(features: DataFrame, params: DataFrame, k: int = 2, regre
     )
 
 
+def regimes_of(features: DataFrame, k: int = 2, threshold: float = THRESHOLD, params: DataFrame | None = None) -> DataFrame:
+    """``features`` with regime_prob and regime, under ``params`` or those fitted to these rows alone."""
+    params = cut_lineage(fit_regime_params(features, k=k)) if params is None else params
+    return cut_lineage(filter_regimes(features, with_shared_params(features, params, k), threshold=threshold))
+
+
 def regime_table(spark: SparkSession, data_dir: str, k: int = 2, threshold: float = THRESHOLD,
                  params: DataFrame | None = None) -> DataFrame:
     """Feature rows with regime_prob and regime under frozen parameters.
@@ -161,9 +167,7 @@ def regime_table(spark: SparkSession, data_dir: str, k: int = 2, threshold: floa
     earlier; with it no later row changes an earlier result.  Without it the
     parameters are fitted first.
     """
-    ft = cut_lineage(feature_table(spark, data_dir))
-    params = cut_lineage(fit_regime_params(ft, k=k)) if params is None else params
-    return cut_lineage(filter_regimes(ft, with_shared_params(ft, params, k), threshold=threshold))
+    return regimes_of(cut_lineage(feature_table(spark, data_dir)), k, threshold, params)
 
 
 def fit_regime_model(spark: SparkSession, data_dir: str, k: int = 2) -> DataFrame:
