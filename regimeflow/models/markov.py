@@ -28,32 +28,40 @@ def stationary(P: np.ndarray) -> np.ndarray:
     return pi / s if s > 0 else np.full(k, 1.0 / k)
 
 
-def densities(y, X, coef, sigma):
-    """Normal density of y under each state's mean; shape (n, k)."""
-    mu = X @ coef.T
-    z = (y[:, None] - mu) / sigma
-    return np.exp(-0.5 * z * z) / (sigma * np.sqrt(2 * np.pi))
+def log_densities(y, X, coef, sigma):
+    """Log of the normal density of y under each state's mean; shape (n, k)."""
+    z = (y[:, None] - X @ coef.T) / sigma
+    return -0.5 * z * z - np.log(sigma * np.sqrt(2 * np.pi))
 
 
 def hamilton_filter(y, X, coef, sigma, P):
-    """Filtered state probabilities (n, k), one-step predictions and log-likelihood."""
+    """Filtered state probabilities (n, k), one-step predictions and log-likelihood.
+
+    Densities are scaled by the largest of each row, so a far outlier still
+    tells the states apart.
+    """
     n, k = len(y), P.shape[0]
-    f = densities(y, X, coef, sigma)
+    log_f = log_densities(y, X, coef, sigma)
+    top = log_f.max(axis=1)
+    f = np.exp(log_f - top[:, None])
     filt = np.empty((n, k))
     pred = np.empty((n, k))
     prob = stationary(P)
-    llf = 0.0
+    llf = float(top.sum())
     for t in range(n):
         p = P.T @ prob
         pred[t] = p
         joint = p * f[t]
         s = joint.sum()
-        if not np.isfinite(s) or s <= _TINY:
-            prob = p
-            llf += np.log(_TINY)
-        else:
-            prob = joint / s
-            llf += np.log(s)
+        if s <= _TINY:
+            # The likely state is out of reach: compare the reachable ones by their logs.
+            log_joint = np.where(p > 0, np.log(np.maximum(p, _TINY)) + log_f[t] - top[t], -np.inf)
+            best = log_joint.max()
+            joint = np.exp(log_joint - best)
+            s = joint.sum()
+            llf += best
+        prob = joint / s
+        llf += np.log(s)
         filt[t] = prob
     return filt, pred, llf
 
@@ -72,8 +80,20 @@ def kim_smoother(filt, pred, P):
     return smooth, trans
 
 
-def fit_ms_regression(y, X, k: int = 2, max_iter: int = 300, tol: float = 1e-8, ridge: float = 1e-8):
-    """EM fit.  X includes the intercept column first.
+def split_state(fit: dict, state: int) -> dict:
+    """Starting values with one state more: ``state`` becomes two, half a sigma above and below it."""
+    coef = np.vstack([fit["coef"], fit["coef"][state]])
+    coef[state, 0] -= 0.5 * fit["sigma"]
+    coef[-1, 0] += 0.5 * fit["sigma"]
+    P = np.vstack([fit["P"], fit["P"][state]])
+    P = np.column_stack([P, P[:, state] / 2])
+    P[:, state] /= 2
+    return {"coef": coef, "sigma": fit["sigma"], "P": P}
+
+
+def fit_ms_regression(y, X, k: int = 2, max_iter: int = 300, tol: float = 1e-8, ridge: float = 1e-8,
+                      start: dict | None = None):
+    """EM fit.  X includes the intercept column first.  ``start`` takes a coef, sigma and P to begin from.
 
     Returns a dict with coef (k, p), sigma, P (k, k), llf, iterations and
     converged.  States are ordered by intercept, so the last state is the
@@ -91,6 +111,8 @@ def fit_ms_regression(y, X, k: int = 2, max_iter: int = 300, tol: float = 1e-8,
     sigma = sd
     P = np.full((k, k), 0.1 / max(k - 1, 1))
     np.fill_diagonal(P, 0.9)
+    if start is not None:
+        coef, sigma, P = np.array(start["coef"], float), start["sigma"], start["P"]
     last = -np.inf
     converged = False
     it = 0

@@ -17,9 +17,6 @@ import json
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,19 +57,16 @@ def _qname(q: float) -> str:
 
 # Layout of the stored model tables; part of the default folder name, so a
 # newer layout never reads models stored under an older one.
-MODEL_FORMAT = 2
+MODEL_FORMAT = 3
 
 
 def default_model_dir(spark: SparkSession, data_dir: str, cutoff: str) -> str:
     """Model folder under the shared checkpoint folder, one per input folder, cut-off and layout."""
-    folder = checkpoint_dir(spark)
-    if not folder:
-        raise ValueError("name a model folder, or set spark.checkpoint.dir to a folder that all executors share")
     key = hashlib.sha1(f"{data_dir}|{cutoff}|{MODEL_FORMAT}".encode()).hexdigest()[:16]
-    return f"{folder}/regimeflow-models/{key}"
+    return f"{checkpoint_dir(spark)}/regimeflow-models/{key}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
@@ -529,7 +523,7 @@ def fit_quantile_boosting(spark: SparkSession, data_dir: str, cutoff: str = CUTO
 
 
 def _have_base_models(spark: SparkSession, model_dir: str) -> bool:
-    return _exists(spark, f"{model_dir}/networks") and _exists(spark, f"{model_dir}/quantile_trees")
+    return exists(spark, f"{model_dir}/networks") and exists(spark, f"{model_dir}/quantile_trees")
 
 
 def stored_base_models(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, model_dir: str | None = None,
@@ -538,13 +532,13 @@ def stored_base_models(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
     model_dir = model_dir or default_model_dir(spark, data_dir, cutoff)
     if not _have_base_models(spark, model_dir):
         fit_base_models(spark, data_dir, cutoff, model_dir, reg)
-    return _load_base_models(spark, model_dir)
+    return load_base_models(spark, model_dir)
 
 
-def _load_base_models(spark: SparkSession, model_dir: str):
-    nets = load_networks(spark, f"{model_dir}/networks") if _exists(spark, f"{model_dir}/networks") else {}
+def load_base_models(spark: SparkSession, model_dir: str):
+    nets = load_networks(spark, f"{model_dir}/networks") if exists(spark, f"{model_dir}/networks") else {}
     trees, tf = (load_trees(spark, f"{model_dir}/quantile_trees")
-                 if _exists(spark, f"{model_dir}/quantile_trees") else ({}, []))
+                 if exists(spark, f"{model_dir}/quantile_trees") else ({}, []))
     return nets, trees, tf
 
 
@@ -570,7 +564,7 @@ def predict_arcs(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, model
         score = MD.arc_tables(spark, data_dir)[1]
     else:
         _, score, _, _ = fit_base_models(spark, data_dir, cutoff, model_dir)
-    nets, trees, tf = _load_base_models(spark, model_dir)
+    nets, trees, tf = load_base_models(spark, model_dir)
     return predict_from(score, nets, trees, tf)
 
 
@@ -653,29 +647,20 @@ def live_forecast(spark: SparkSession, data_dir: str, as_of=None, cutoff: str =
         cutoff = min(str(cutoff), str(as_of))
     model_dir = model_dir or default_model_dir(spark, data_dir, cutoff)
     features, as_of = live.features_upto(spark, data_dir, as_of)
-    if not _exists(spark, f"{model_dir}/regimes/_SUCCESS"):
+    if not exists(spark, f"{model_dir}/regimes/_SUCCESS"):
         write_table(fit_regime_params(features), f"{model_dir}/regimes", mode="error")
     upto = regimes_of(features, params=spark.read.parquet(f"{model_dir}/regimes"))
     latest = upto.groupBy("topic").agg(F.max("date").alias("date")).join(upto, ["topic", "date"])
-    clf_path = f"{model_dir}/next_regime"
-    if not _exists(spark, f"{clf_path}/model"):
+    if not exists(spark, f"{model_dir}/next_regime/meta/_SUCCESS"):
         MD.next_regime_classifier(spark, data_dir, cutoff=cutoff, model_dir=model_dir, reg=upto)
-    if _exists(spark, f"{clf_path}/model"):
-        clf = RandomForestClassificationModel.load(f"{clf_path}/model")
-        x = VectorAssembler(inputCols=MD.REGIME_FEATURES, outputCol="_x").transform(
-            latest.withColumns({c: F.col(c).cast("double") for c in MD.REGIME_FEATURES}))
-        panic = clf.transform(x).select("topic", vector_to_array("_proba")[1].alias("panic_prob"))
-    else:
-        # Training saw one class only: the classifier is that constant class.
-        const = MD.next_regime_classifier(spark, data_dir, cutoff=cutoff, reg=upto)
-        panic = latest.select("topic", "date").join(const, ["topic", "date"]).select("topic", "panic_prob")
+    panic = MD.stored_panic_prob(spark, latest, model_dir).select("topic", "panic_prob")
     starts = live.start_levels(upto, MD.early_spike_classifier(spark, data_dir, cutoff, reg=upto))
     stack_path = f"{model_dir}/stack"
-    if not _exists(spark, stack_path):
+    if not exists(spark, stack_path):
         # Fitting the stack fits and stores the base models as well.
         fit_stack(spark, data_dir, cutoff, model_dir, upto)
     nets, trees, tf = stored_base_models(spark, data_dir, cutoff, model_dir, upto)
-    stack = load_networks(spark, stack_path) if _exists(spark, stack_path) else {}
+    stack = load_networks(spark, stack_path) if exists(spark, stack_path) else {}
     predicted = set(NN_COLUMNS) | set(GBT_COLUMNS)
     wanted = sorted(({f for v in [*nets.values(), *stack.values()] for f in v[2]} | set(tf)) - predicted)
     long = live.feature_rows(upto, starts, wanted or None)

@@ -18,7 +18,7 @@ from regimeflow.plans.events import asof_features
 from regimeflow.plans.features import CUTOFF, FEATURE_TABLE_COLUMNS, MODEL_DROPPED
 from regimeflow.plans.regimes import regime_table
 from regimeflow.session import cut_lineage
-from regimeflow.sources.models import save_model
+from regimeflow.sources.models import load_meta, save_model
 
 # Random forest settings of the original study.
 FOREST = {"numTrees": 400, "maxDepth": 7, "seed": 42}
@@ -71,8 +71,8 @@ def next_regime_classifier(spark: SparkSession, data_dir: str, cutoff: str = CUT
     train = rows.where(F.col("regime_next").isNotNull() & (F.col("date") <= F.lit(cutoff).cast("date")))
     train = train.withColumn("regime_next", F.col("regime_next").cast("double"))
     model, constant = _fit_forest(train, "_x", "regime_next")
-    if model is not None and model_dir:
-        save_model(spark, model, f"{model_dir}/next_regime", REGIME_FEATURES, {"cutoff": cutoff})
+    if model_dir:
+        save_model(spark, model, f"{model_dir}/next_regime", REGIME_FEATURES, {"cutoff": cutoff, "constant": constant})
     scored = _score(model, constant, rows, "_x", "panic_prob")
     return scored.select(
         "topic", "date", F.col("regime_next").cast("int"), "panic_prob",
@@ -80,6 +80,16 @@ def next_regime_classifier(spark: SparkSession, data_dir: str, cutoff: str = CUT
     )
 
 
+def stored_panic_prob(spark: SparkSession, features: DataFrame, model_dir: str) -> DataFrame:
+    """``features`` with panic_prob by the classifier that ``next_regime_classifier`` stored in ``model_dir``."""
+    path = f"{model_dir}/next_regime"
+    meta = load_meta(spark, path)
+    model = RandomForestClassificationModel.load(f"{path}/model") if meta.get("constant") is None else None
+    x = VectorAssembler(inputCols=[f"_{c}" for c in meta["features"]], outputCol="_x").transform(
+        features.withColumns({f"_{c}": F.col(c).cast("double") for c in meta["features"]}))
+    return _score(model, meta.get("constant"), x, "_x", "panic_prob").select(*features.columns, "panic_prob")
+
+
 def classification_report(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
     """Per-class precision, recall, F1 and support with accuracy, macro and weighted means."""
     d = df.where(F.col(label).isNotNull() & F.col(prediction).isNotNull())
@@ -122,23 +132,28 @@ def regime_classification_report(spark: SparkSession, data_dir: str) -> DataFram
     return classification_report(pred, "regime_next", "predicted_regime")
 
 
+def _early_spike_data(reg: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The returns before each transition as a vector with its label, and the labels alone."""
+    ev = E.event_windows(reg)
+    labels = ev.select("topic", "transition_date", E.spike_timing(ev).alias("early_spike"))
+    data = E.lookback_returns(reg).join(labels, ["topic", "transition_date"], "left")
+    return cut_lineage(data.withColumn("_x", array_to_vector("returns"))), labels
+
+
 def early_spike_classifier(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
-                           model_dir: str | None = None, reg: DataFrame | None = None) -> DataFrame:
+                           model_dir: str | None = None, reg: DataFrame | None = None,
+                           past: DataFrame | None = None) -> DataFrame:
     """Probability that a transition spikes early, from its 30 preceding returns.
 
     Trained on labelled events up to the cut-off, pooled over topics.  Every
     transition with look-back history is scored; the others get 0.5.  ``reg``
-    takes a regime table that is at hand.
+    takes a regime table that is at hand, ``past`` another one to learn from.
     """
     reg = regime_table(spark, data_dir) if reg is None else reg
-    rets = E.lookback_returns(reg)
-    ev = E.event_windows(reg)
-    labels = ev.select("topic", "transition_date", E.spike_timing(ev).alias("early_spike"))
+    data, labels = _early_spike_data(reg)
     all_tr = reg.withColumn("_tr", E.transitions_flag()).where("_tr").select(
         "topic", F.col("date").alias("transition_date"))
-    data = rets.join(labels, ["topic", "transition_date"], "left").withColumn("_x", array_to_vector("returns"))
-    data = cut_lineage(data)
-    train = data.where(F.col("early_spike").isNotNull() & (F.col("transition_date") <= F.lit(cutoff).cast("date")))
+    train = (data if past is None else _early_spike_data(past)[0]).where(F.col("early_spike").isNotNull() & (F.col("transition_date") <= F.lit(cutoff).cast("date")))
     train = train.withColumn("early_spike", F.col("early_spike").cast("double"))
     model, constant = _fit_forest(train, "_x", "early_spike")
     if model is not None and model_dir:
@@ -158,10 +173,11 @@ def arc_table_from(reg: DataFrame, spike_probs: DataFrame, mode: str = "train")
     t = (arcs.join(asof, ["topic", "transition_date"], "left")
          .join(lb, ["topic", "transition_date"], "left")
          .join(spike_probs.select("topic", "transition_date", "early_spike_prob"), ["topic", "transition_date"], "left"))
-    return _arc_mode(t, mode)
+    return arc_mode(t, mode)
 
 
-def _arc_mode(t: DataFrame, mode: str) -> DataFrame:
+def arc_mode(t: DataFrame, mode: str) -> DataFrame:
+    """The rows for a mode: ``raw`` all as they are, ``train`` the complete ones, ``score`` all with 0 for missing values."""
     if mode == "raw":
         return t
     if mode == "train":
@@ -175,7 +191,7 @@ def arc_tables(spark: SparkSession, data_dir: str, reg: DataFrame | None = None)
     reg = regime_table(spark, data_dir) if reg is None else reg
     probs = early_spike_classifier(spark, data_dir, reg=reg)
     raw = cut_lineage(arc_table_from(reg, probs, mode="raw"))
-    return _arc_mode(raw, "train"), _arc_mode(raw, "score")
+    return arc_mode(raw, "train"), arc_mode(raw, "score")
 
 
 def arc_table(spark: SparkSession, data_dir: str, mode: str = "train") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regimeflow.models.markov import fit_ms_regression, hamilton_filter
+from regimeflow.models.markov import fit_ms_regression, hamilton_filter, split_state
 from regimeflow.operators import regimes as R
 from regimeflow.plans.features import CUTOFF, feature_table
 from regimeflow.session import cut_lineage, spread_groups
@@ -79,7 +79,7 @@ def fit_regime_params(features: DataFrame, k: int = 2, response: str = FIT_RESPO
     return rows.groupBy("topic").applyInPandas(_fit_group(k, response, list(regressors)), PARAM_SCHEMA)
 
 
-def _filter_group(response: str, regressors, threshold: float, panic_states, out_schema: T.StructType):
+def _filter_group(response: str, regressors, out_schema: T.StructType):
     cols = [f.name for f in out_schema.fields]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -97,30 +97,30 @@ def _filter_group(response: str, regressors, threshold: float, panic_states, out
         P = np.asarray([np.asarray(r, float) for r in first["transition"]])
         X = np.column_stack([np.ones(len(d)), d[list(regressors)].to_numpy(float)])
         filt, _, _ = hamilton_filter(d[response].to_numpy(float), X, coef, float(first["sigma"]), P)
-        states = panic_states if panic_states is not None else [P.shape[0] - 1]
-        d["regime_prob"] = filt[:, states].sum(axis=1)
-        d["regime"] = (d["regime_prob"] >= threshold).astype("int32")
+        d["state_probs"] = list(filt)
         return d[cols]
     return run
 
 
-def filter_regimes(features: DataFrame, params: DataFrame, response: str = FILTER_RESPONSE,
-                   regressors=REGRESSORS, threshold: float = THRESHOLD, panic_states=None) -> DataFrame:
-    """Causal (filtered) panic probability and 0/1 regime on every feature row.
+def filter_states(features: DataFrame, params: DataFrame, response: str = FILTER_RESPONSE,
+                  regressors=REGRESSORS) -> DataFrame:
+    """Causal (filtered) probability of every state on every feature row, as the array ``state_probs``.
 
     Parameters are frozen: each row's probability uses only that row and
     earlier ones.  The parameter table (one row per topic) is joined onto the
     series, then each topic's series is filtered in one ``applyInPandas``
     group.  Rows whose response or regressors are NULL are left out.
     """
-    out_schema = T.StructType(
-        features.schema.fields
-        + [T.StructField("regime_prob", T.DoubleType()), T.StructField("regime", T.IntegerType())]
-    )
+    out_schema = T.StructType([*features.schema.fields, T.StructField("state_probs", T.ArrayType(T.DoubleType()))])
     p = params.select("topic", "sigma", "intercepts", "slopes", "transition")
     joined = features.join(p, "topic")
-    fn = _filter_group(response, list(regressors), threshold, panic_states, out_schema)
-    return joined.groupBy("topic").applyInPandas(fn, out_schema)
+    return joined.groupBy("topic").applyInPandas(_filter_group(response, list(regressors), out_schema), out_schema)
+
+
+def filter_regimes(features: DataFrame, params: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``features`` with the probability of the last state, panic, and the 0/1 regime."""
+    states = filter_states(features, params).withColumn("regime_prob", F.element_at("state_probs", -1))
+    return states.withColumn("regime", (F.col("regime_prob") >= threshold).cast("int")).drop("state_probs")
 
 
 def with_shared_params(features: DataFrame, params: DataFrame, k: int = 2, regressors=REGRESSORS) -> DataFrame:
@@ -129,23 +129,25 @@ def with_shared_params(features: DataFrame, params: DataFrame, k: int = 2, regre
     A topic whose history is too short for a fit of its own, or which starts
     after the cut-off, gets the mean of the fitted topics' parameters, weighted
     by their observations.  States are ordered by intercept in every fit, so
-    state i means the same for all.
+    state i means the same for all.  Where no topic has a fit, the states are
+    lasting ones, spread over one standard score to each side of 0.
     """
     fitted = params.where("intercepts is not null")
 
-    def mean(value):
-        return F.sum(value * F.col("n_obs")) / F.sum("n_obs")
+    def mean(value, otherwise):
+        return F.coalesce(F.sum(value * F.col("n_obs")) / F.sum("n_obs"), F.lit(float(otherwise)))
 
-    def table(name, width):
-        return F.array(*(F.array(*(mean(F.col(name)[i][j]) for j in range(width))) for i in range(k)))
+    def table(name, otherwise):
+        return F.array(*(F.array(*(mean(F.col(name)[i][j], v) for j, v in enumerate(row)))
+                         for i, row in enumerate(otherwise)))
 
+    lasting = np.full((k, k), 0.1 / (k - 1)) + np.eye(k) * (0.9 - 0.1 / (k - 1))
     shared = fitted.agg(
-        F.count("*").alias("fits"),
-        mean(F.col("sigma")).alias("shared_sigma"),
-        F.array(*(mean(F.col("intercepts")[i]) for i in range(k))).alias("shared_intercepts"),
-        table("slopes", len(list(regressors))).alias("shared_slopes"),
-        table("transition", k).alias("shared_transition"),
-    ).where("fits > 0")
+        mean(F.col("sigma"), 1).alias("shared_sigma"),
+        F.array(*(mean(F.col("intercepts")[i], v) for i, v in enumerate(np.linspace(-1, 1, k)))).alias("shared_intercepts"),
+        table("slopes", np.zeros((k, len(list(regressors))))).alias("shared_slopes"),
+        table("transition", lasting).alias("shared_transition"),
+    )
     names = ("sigma", "intercepts", "slopes", "transition")
     own = features.select("topic").distinct().join(fitted.select("topic", *names), "topic", "left")
     return own.join(F.broadcast(shared), how="left").select(
@@ -240,3 +242,88 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     lo, hi = F.min("regime_prob").over(w), F.max("regime_prob").over(w)
     scaled = F.when(hi > lo, (F.col("regime_prob") - lo) / (hi - lo))
     return reg.select("topic", "date", scaled.alias("scaled"))
+
+
+PANIC_STATES = (1, 2)
+
+
+def three_state_regimes(spark: SparkSession, data_dir: str, panic_states=PANIC_STATES,
+                        params: DataFrame | None = None) -> DataFrame:
+    """The most probable of three volatility states per topic and day, and calm or panic by ``panic_states``.
+
+    Of equally probable states the lowest counts.  ``params`` takes stored
+    parameters of ``fit_regime_model`` with three states.
+    """
+    features = cut_lineage(feature_table(spark, data_dir))
+    params = cut_lineage(fit_regime_params(features, k=3)) if params is None else params
+    probs = F.col("state_probs")
+    rows = filter_states(features, with_shared_params(features, params, k=3)).select(
+        "topic", "date", *(probs[i].alias(f"prob_{i}") for i in range(3)),
+        (F.array_position(probs, F.array_max(probs)) - 1).cast("int").alias("state"))
+    rows = rows.withColumn("regime", F.col("state").isin(*panic_states).cast("int"))
+    return rows.withColumn("regime_next", F.lead("regime").over(R.Window.partitionBy("topic").orderBy("date")))
+
+
+#: Regressors that are compared, by number.
+FEATURE_SETS = {
+    1: ("shock_neg", "dominance_trigger"),
+    2: ("shock_neg", "sentiment_dominance"),
+    3: ("shock_pos", "shock_neg", "sentiment_dominance"),
+    4: ("shock_neg", "mean_sentiment_decay", "sentiment_dominance"),
+}
+
+
+def _best_fit(y, X, k: int, smaller: list[dict]) -> dict:
+    """The likeliest of the fits from the usual start and from each smaller model.
+
+    A model reaches at least the likelihood of every model that it contains.
+    """
+    fits = [fit_ms_regression(y, X, k=k)]
+    for fit in smaller:
+        starts = [fit] if len(fit["P"]) == k else [split_state(fit, state) for state in range(len(fit["P"]))]
+        fits += [fit_ms_regression(y, X, k=k, start=start) for start in starts]
+    best = max(fits, key=lambda fit: fit["llf"])
+    return {**best, "llf": max(fit["llf"] for fit in [*fits, *smaller])}
+
+
+def _compare_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    d = pdf[pdf["train"]].sort_values("date").dropna()
+    n, y = len(d), d[FIT_RESPONSE].to_numpy(float)
+    fits, rows = {}, []
+    for k in (2, 3):
+        for number, names in FEATURE_SETS.items():
+            if n >= 3 * (len(names) + 1) * k:
+                smaller = [fits[2, number]] if (2, number) in fits and k == 3 else []
+                inner = fits.get((k, 2)) if set(FEATURE_SETS[2]) < set(names) else None
+                if inner:
+                    # The same states, with no effect of the further regressor.
+                    coef = np.zeros((k, len(names) + 1))
+                    coef[:, [0, *(names.index(c) + 1 for c in FEATURE_SETS[2])]] = inner["coef"]
+                    smaller.append({**inner, "coef": coef})
+                fits[k, number] = _best_fit(y, np.column_stack([np.ones(n), d[list(names)].to_numpy(float)]), k, smaller)
+            rows.append((pdf["topic"].iloc[0], k, number, n, fits[k, number]["llf"] if (k, number) in fits else None))
+    return pd.DataFrame(rows, columns=["topic", "k", "feature_set", "n_obs", "llf"])
+
+
+def compare_regime_models(features: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
+    """Two and three states and four sets of regressors per topic, ranked by AIC, with BIC.
+
+    Each topic's daily series is one group.  A fit that has too few rows keeps
+    its row, without a likelihood and rank.
+    """
+    names = sorted({name for names in FEATURE_SETS.values() for name in names})
+    rows = features.select(
+        "topic", "date", FIT_RESPONSE, *names, (F.col("date") <= F.lit(cutoff).cast("date")).alias("train"))
+    fits = spread_groups(rows, "topic").groupBy("topic").applyInPandas(
+        _compare_group, "topic string, k int, feature_set int, n_obs bigint, llf double")
+    m = F.element_at(F.array(*(F.lit(len(names)) for names in FEATURE_SETS.values())), F.col("feature_set"))
+    n_params = F.col("k") * (F.col("k") - 1) + F.col("k") * (m + 1) + 1
+    scored = fits.select("*", (2 * n_params - 2 * F.col("llf")).alias("aic"),
+                         (n_params * F.ln("n_obs") - 2 * F.col("llf")).alias("bic"))
+    order = R.Window.partitionBy("topic").orderBy(F.col("aic").asc_nulls_last(), "k", "feature_set")
+    return scored.withColumn("rank", F.when(F.col("aic").isNotNull(), F.row_number().over(order)))
+
+
+def rank_regime_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``compare_regime_models`` of the feature table."""
+    return compare_regime_models(feature_table(spark, data_dir))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,16 @@ BROADCAST_MAX_ROWS = 200_000
 GROUP_SPREAD = 4
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, or None if unset."""
-    value = spark.conf.get("spark.checkpoint.dir", None)
-    if value:
-        return value
-    return spark.sparkContext.getCheckpointDir()
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder that the cluster names, or a temporary one where Spark runs in a single process."""
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="regimeflow-")
+        context.setCheckpointDir(folder)
+    return folder
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
@@ -27,12 +33,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Long pipelines (daily table -> features -> regimes -> events -> models)
     would otherwise recompute from raw text after an executor loss or be
     re-planned by every downstream action.  A reliable checkpoint survives
-    executor loss; without a configured folder the plan is returned unchanged.
+    executor loss.
     """
     spark = df.sparkSession
     folder = checkpoint_dir(spark)
-    if not folder:
-        return df
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(folder)
     return df.checkpoint(eager=True)

@@ -8,8 +8,12 @@ from pyspark.sql import SparkSession
 
 
 def save_model(spark: SparkSession, model, path: str, features, extra: dict | None = None) -> None:
-    """Save an MLlib model and a one-row metadata table holding its feature order."""
-    model.write().overwrite().save(f"{path}/model")
+    """Save an MLlib model and a one-row metadata table holding its feature order.
+
+    Without a model only the metadata is saved.
+    """
+    if model is not None:
+        model.write().overwrite().save(f"{path}/model")
     meta = {"features": list(features), **(extra or {})}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").json(f"{path}/meta")
 

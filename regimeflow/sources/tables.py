@@ -25,25 +25,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
-def read_csv_table(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Headered UTF-8 CSV with quoted newlines and doubled quotes."""
-    reader = spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", True)
-    return reader.csv(path)
-
-
-def write_csv_table(df: DataFrame, path: str, columns=None) -> None:
-    """CSV sink with a fixed column order, header, and minimal quoting."""
-    out = df.select(*columns) if columns else df
-    (
-        out.write.mode("overwrite")
-        .option("header", True)
-        .option("escape", '"')
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
+    """UTF-8 CSV files with a header, as text columns; fields may hold line breaks and doubled quotes."""
+    return spark.read.csv(path, header=True, multiLine=True, escape='"')
+
+
+def write_csv_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` to a new folder of such CSV files; missing values become empty fields."""
+    df.write.csv(path, mode="error", header=True, escape='"', emptyValue="",
+                 ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
