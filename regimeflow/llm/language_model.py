@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regimeflow.llm.scratch import stored
+from regimeflow.llm.scratch import limit_batches, stored
 from regimeflow.llm.words import Words, mix, split_words, text_slices, word_hashes
 
 STATES, CLASSES, PASSES = 6, 4_096, 5
@@ -31,6 +31,8 @@ END, END_HASH = CLASSES, 0
 ENDING = 4
 #: Tokens of a text that training takes as one sequence.
 STRETCH = 512
+#: Bytes of class sequences, two a token, whose forward values training holds at a time.
+TRAINING_BYTES = 1 << 18
 #: Tokens that each state is taken to have seen, spread as in the corpus.
 PRIOR = 100.0
 #: A word that is at least one in so many tokens is frequent.  There are no more such words than this, and
@@ -135,13 +137,12 @@ def train(sequences: DataFrame, frequencies: np.ndarray, passes: int = PASSES, s
 
         def count(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
             total = 0.0
-            for batch in batches:
+            for batch in text_slices(batches, "classes", TRAINING_BYTES):
                 data = batch.column("classes").to_pylist()
-                for i in range(0, len(data), 1000):
-                    classes = np.frombuffer(b"".join(data[i : i + 1000]), "<u2")
-                    ends = np.cumsum([len(d) // 2 for d in data[i : i + 1000]])
-                    cuts = [np.arange(a, b, STRETCH) for a, b in zip(np.append(0, ends[:-1]), ends)]
-                    total = total + expected_counts(model, classes, np.append(np.concatenate(cuts), len(classes)))
+                classes = np.frombuffer(b"".join(data), "<u2")
+                ends = np.cumsum([len(d) // 2 for d in data])
+                cuts = [np.arange(a, b, STRETCH) for a, b in zip(np.append(0, ends[:-1]), ends)]
+                total = total + expected_counts(model, classes, np.append(np.concatenate(cuts), len(classes)))
             if isinstance(total, np.ndarray):
                 state, item = np.nonzero(total)
                 yield pa.RecordBatch.from_arrays(
@@ -173,6 +174,7 @@ def score_texts(docs: DataFrame, training: Column) -> DataFrame:
 
     Words are told apart by 64-bit hashes.
     """
+    limit_batches(docs.sparkSession)
     text = F.coalesce("text", F.lit("")).alias("text")
     learnt = docs.where(training).select(text)
     counts = learnt.mapInArrow(_count_words, "word long, class int, n long")

@@ -27,14 +27,14 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut record batches so that each slice holds about ``SLICE_BYTES`` of text at most."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that each slice holds about ``size`` bytes of text at most."""
     for batch in batches:
         ends = _offsets(batch.column(column))[1:].astype(np.int64)
         at = 0
         while at < len(ends):
-            base = ends[at - 1] if at else ends[0] - SLICE_BYTES
-            upto = max(at + 1, int(np.searchsorted(ends, base + SLICE_BYTES, "right")))
+            base = ends[at - 1] if at else ends[0] - size
+            upto = max(at + 1, int(np.searchsorted(ends, base + size, "right")))
             yield batch.slice(at, upto - at)
             at = upto
 
