@@ -28,7 +28,8 @@ from regimeflow.plans import live
 from regimeflow.plans import modeling as MD
 from regimeflow.plans.features import CUTOFF
 from regimeflow.plans.regimes import fit_regime_params, regimes_of
-from regimeflow.session import checkpoint_dir, cut_lineage, write_table
+from regimeflow.session import checkpoint_dir, cut_lineage
+from regimeflow.sources.models import latest_version, new_version
 
 NET_TARGETS = ("peak_level", "t_up", "t_half", "delta_peak")
 QUANTILES = (0.1, 0.5, 0.9)
@@ -57,7 +58,7 @@ def _qname(q: float) -> str:
 
 # Layout of the stored model tables; part of the default folder name, so a
 # newer layout never reads models stored under an older one.
-MODEL_FORMAT = 3
+MODEL_FORMAT = 4
 
 
 def default_model_dir(spark: SparkSession, data_dir: str, cutoff: str) -> str:
@@ -66,14 +67,6 @@ def default_model_dir(spark: SparkSession, data_dir: str, cutoff: str) -> str:
     return f"{checkpoint_dir(spark)}/regimeflow-models/{key}"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-# ---------------------------------------------------------------- inputs
-
 def _cut(cutoff):
     return F.lit(cutoff).cast("date")
 
@@ -356,10 +349,14 @@ def store_networks(spark: SparkSession, nets: dict, path: str) -> None:
     rows = [(name, [int(h) for h in hidden], [float(v) for v in w], list(f), [float(v) for v in m],
              [float(v) for v in s], [float(v) for v in (k or [])], [float(v) for v in ys], json.dumps(cfg))
             for name, (hidden, w, f, m, s, k, ys, cfg) in nets.items()]
-    spark.createDataFrame(rows, NET_TABLE).coalesce(1).write.mode("overwrite").parquet(path)
+    spark.createDataFrame(rows, NET_TABLE).coalesce(1).write.parquet(new_version(path))
 
 
 def load_networks(spark: SparkSession, path: str) -> dict:
+    """The networks of the newest version at ``path``; none where nothing is stored."""
+    path = latest_version(spark, path)
+    if path is None:
+        return {}
     return {r["name"]: (tuple(r["hidden"]), np.asarray(r["weights"], float), list(r["features"]),
                         list(r["means"]), list(r["stds"]), list(r["knots"]), list(r["yscale"]),
                         json.loads(r["settings"]))
@@ -370,11 +367,15 @@ def store_trees(spark: SparkSession, trees: dict, features, path: str) -> None:
     rows = [(_qname(q), float(q), float(m["init"]), float(m["lr"]), int(m["depth"]), list(features),
              [([int(v) for v in f], [float(v) for v in t], [float(v) for v in val]) for f, t, val in m["trees"]])
             for q, m in trees.items()]
-    spark.createDataFrame(rows, TREE_TABLE).coalesce(1).write.mode("overwrite").parquet(path)
+    spark.createDataFrame(rows, TREE_TABLE).coalesce(1).write.parquet(new_version(path))
 
 
 def load_trees(spark: SparkSession, path: str) -> tuple[dict, list[str]]:
+    """The quantile trees of the newest version at ``path`` and their features; none where nothing is stored."""
     out, feats = {}, []
+    path = latest_version(spark, path)
+    if path is None:
+        return out, feats
     for r in spark.read.parquet(path).collect():
         feats = list(r["features"])
         out[float(r["quantile"])] = {"init": r["init"], "lr": r["lr"], "depth": r["depth"], "q": r["quantile"],
@@ -523,7 +524,7 @@ def fit_quantile_boosting(spark: SparkSession, data_dir: str, cutoff: str = CUTO
 
 
 def _have_base_models(spark: SparkSession, model_dir: str) -> bool:
-    return exists(spark, f"{model_dir}/networks") and exists(spark, f"{model_dir}/quantile_trees")
+    return all(latest_version(spark, f"{model_dir}/{name}") for name in ("networks", "quantile_trees"))
 
 
 def stored_base_models(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, model_dir: str | None = None,
@@ -536,10 +537,7 @@ def stored_base_models(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
 
 
 def load_base_models(spark: SparkSession, model_dir: str):
-    nets = load_networks(spark, f"{model_dir}/networks") if exists(spark, f"{model_dir}/networks") else {}
-    trees, tf = (load_trees(spark, f"{model_dir}/quantile_trees")
-                 if exists(spark, f"{model_dir}/quantile_trees") else ({}, []))
-    return nets, trees, tf
+    return load_networks(spark, f"{model_dir}/networks"), *load_trees(spark, f"{model_dir}/quantile_trees")
 
 
 PREDICT_COLUMNS = ["topic", "transition_date", *NN_COLUMNS, *GBT_COLUMNS, "spread"]
@@ -634,6 +632,14 @@ def train_stack(train: DataFrame, feats) -> dict:
             for t, w in zip(targets, weights)}
 
 
+def stored_regime_params(spark: SparkSession, features: DataFrame, model_dir: str) -> DataFrame:
+    """The stored regime parameters, fitted to all rows of ``features`` where the folder has none."""
+    path = f"{model_dir}/regimes"
+    if latest_version(spark, path) is None:
+        fit_regime_params(features, cutoff=None).write.parquet(new_version(path))
+    return spark.read.parquet(latest_version(spark, path))
+
+
 def live_forecast(spark: SparkSession, data_dir: str, as_of=None, cutoff: str = CUTOFF,
                   model_dir: str | None = None) -> DataFrame:
     """Per topic as of a date: regime, panic and early-spike probabilities and stacked peak forecasts.
@@ -647,20 +653,19 @@ def live_forecast(spark: SparkSession, data_dir: str, as_of=None, cutoff: str =
         cutoff = min(str(cutoff), str(as_of))
     model_dir = model_dir or default_model_dir(spark, data_dir, cutoff)
     features, as_of = live.features_upto(spark, data_dir, as_of)
-    if not exists(spark, f"{model_dir}/regimes/_SUCCESS"):
-        write_table(fit_regime_params(features), f"{model_dir}/regimes", mode="error")
-    upto = regimes_of(features, params=spark.read.parquet(f"{model_dir}/regimes"))
+    past = features.where(F.col("date") <= _cut(cutoff))
+    upto = regimes_of(features, params=stored_regime_params(spark, past, model_dir))
     latest = upto.groupBy("topic").agg(F.max("date").alias("date")).join(upto, ["topic", "date"])
-    if not exists(spark, f"{model_dir}/next_regime/meta/_SUCCESS"):
+    if latest_version(spark, f"{model_dir}/next_regime", "/meta") is None:
         MD.next_regime_classifier(spark, data_dir, cutoff=cutoff, model_dir=model_dir, reg=upto)
     panic = MD.stored_panic_prob(spark, latest, model_dir).select("topic", "panic_prob")
     starts = live.start_levels(upto, MD.early_spike_classifier(spark, data_dir, cutoff, reg=upto))
     stack_path = f"{model_dir}/stack"
-    if not exists(spark, stack_path):
+    if latest_version(spark, stack_path) is None:
         # Fitting the stack fits and stores the base models as well.
         fit_stack(spark, data_dir, cutoff, model_dir, upto)
     nets, trees, tf = stored_base_models(spark, data_dir, cutoff, model_dir, upto)
-    stack = load_networks(spark, stack_path) if exists(spark, stack_path) else {}
+    stack = load_networks(spark, stack_path)
     predicted = set(NN_COLUMNS) | set(GBT_COLUMNS)
     wanted = sorted(({f for v in [*nets.values(), *stack.values()] for f in v[2]} | set(tf)) - predicted)
     long = live.feature_rows(upto, starts, wanted or None)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from regimeflow.plans import arcmodels as AM
 from regimeflow.plans import modeling as MD
 from regimeflow.plans.features import feature_table
-from regimeflow.plans.regimes import filter_regimes, fit_regime_params, regimes_of, with_shared_params
-from regimeflow.session import cut_lineage, write_table
+from regimeflow.plans.regimes import filter_regimes, regimes_of, with_shared_params
+from regimeflow.session import cut_lineage
+from regimeflow.sources.models import latest_version
 
 CUTOFF = "2022-06-30"
 THRESHOLD = 0.01
@@ -33,14 +34,6 @@ def _split(features: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
     return features.where(past), features.where(~past)
 
 
-def _stored_params(spark: SparkSession, past: DataFrame, model_dir: str) -> DataFrame:
-    """The stored regime parameters, fitted to ``past`` where the folder has none."""
-    path = f"{model_dir}/regimes"
-    if not AM.exists(spark, f"{path}/_SUCCESS"):
-        write_table(fit_regime_params(past, cutoff=None), path, mode="error")
-    return spark.read.parquet(path)
-
-
 def backtest_panic_forecast(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
                             model_dir: str | None = None) -> DataFrame:
     """Regime and chance of panic tomorrow for each day after ``cutoff``, from models fitted to earlier days.
@@ -50,8 +43,8 @@ def backtest_panic_forecast(spark: SparkSession, data_dir: str, cutoff: str = CU
     """
     model_dir = model_dir or _new_folder(spark, data_dir, cutoff)
     past, later = _split(cut_lineage(feature_table(spark, data_dir)), cutoff)
-    params = _stored_params(spark, past, model_dir)
-    if not AM.exists(spark, f"{model_dir}/next_regime/meta/_SUCCESS"):
+    params = AM.stored_regime_params(spark, past, model_dir)
+    if not latest_version(spark, f"{model_dir}/next_regime", "/meta"):
         MD.next_regime_classifier(spark, data_dir, cutoff, model_dir, regimes_of(past, params=params))
     rows = MD.stored_panic_prob(spark, filter_regimes(later, with_shared_params(later, params), THRESHOLD), model_dir)
     days = Window.partitionBy("topic").orderBy("date")
@@ -69,11 +62,11 @@ def backtest_arc_forecasts(spark: SparkSession, data_dir: str, cutoff: str = CUT
     """
     model_dir = model_dir or _new_folder(spark, data_dir, cutoff)
     features = cut_lineage(feature_table(spark, data_dir))
-    params = _stored_params(spark, _split(features, cutoff)[0], model_dir)
+    params = AM.stored_regime_params(spark, _split(features, cutoff)[0], model_dir)
     past = regimes_of(_split(features, cutoff)[0], params=params)
     AM.fit_stack(spark, data_dir, cutoff, model_dir, past)
     nets, trees, tree_features = AM.load_base_models(spark, model_dir)
-    stack = AM.load_networks(spark, f"{model_dir}/stack") if AM.exists(spark, f"{model_dir}/stack") else {}
+    stack = AM.load_networks(spark, f"{model_dir}/stack")
 
     whole = regimes_of(features, params=params)
     chances = MD.early_spike_classifier(spark, data_dir, cutoff, reg=whole, past=past)
@@ -84,12 +77,12 @@ def backtest_arc_forecasts(spark: SparkSession, data_dir: str, cutoff: str = CUT
     base = cut_lineage(AM.predict_from(inputs, nets, trees, tree_features))
     forecasts = base.join(AM.score_networks(inputs.join(base, keys), stack, keys), keys)
     rows = events.select(*keys, *AM.NET_TARGETS).join(forecasts, keys)
-    write_table(rows.select(*keys, F.explode(F.array(*(
+    rows.select(*keys, F.explode(F.array(*(
         F.struct(F.lit(target).alias("target"), F.lit(model).alias("model"),
                  (F.col(column) if column in rows.columns else F.lit(None)).cast("double").alias("forecast"),
                  F.col(target).cast("double").alias("actual"))
-        for (target, model), column in FORECASTS.items()))).alias("f")).select(*keys, "f.*"),
-        f"{model_dir}/test_forecasts", mode="error")
+        for (target, model), column in FORECASTS.items()))).alias("f")).select(*keys, "f.*").write.parquet(
+        f"{model_dir}/test_forecasts")
     tested = spark.read.parquet(f"{model_dir}/test_forecasts").where("actual is not null")
 
     seen = MD.arc_table_from(past, MD.early_spike_classifier(spark, data_dir, cutoff, reg=past), "train")

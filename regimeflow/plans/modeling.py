@@ -6,7 +6,7 @@ from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -18,7 +18,7 @@ from regimeflow.plans.events import asof_features
 from regimeflow.plans.features import CUTOFF, FEATURE_TABLE_COLUMNS, MODEL_DROPPED
 from regimeflow.plans.regimes import regime_table
 from regimeflow.session import cut_lineage
-from regimeflow.sources.models import load_meta, save_model
+from regimeflow.sources.models import load_model, save_model
 
 # Random forest settings of the original study.
 FOREST = {"numTrees": 400, "maxDepth": 7, "seed": 42}
@@ -82,9 +82,7 @@ def next_regime_classifier(spark: SparkSession, data_dir: str, cutoff: str = CUT
 
 def stored_panic_prob(spark: SparkSession, features: DataFrame, model_dir: str) -> DataFrame:
     """``features`` with panic_prob by the classifier that ``next_regime_classifier`` stored in ``model_dir``."""
-    path = f"{model_dir}/next_regime"
-    meta = load_meta(spark, path)
-    model = RandomForestClassificationModel.load(f"{path}/model") if meta.get("constant") is None else None
+    model, meta = load_model(spark, f"{model_dir}/next_regime")
     x = VectorAssembler(inputCols=[f"_{c}" for c in meta["features"]], outputCol="_x").transform(
         features.withColumns({f"_{c}": F.col(c).cast("double") for c in meta["features"]}))
     return _score(model, meta.get("constant"), x, "_x", "panic_prob").select(*features.columns, "panic_prob")

@@ -96,8 +96,8 @@ def signatures(articles: DataFrame, plan: DataFrame, closes: DataFrame) -> DataF
                                          for c in ("art_n", "art_sum", "art_xor", "px_n", "px_sum")]))
 
 
-def _committed(spark: SparkSession, folder: str) -> int | None:
-    """Newest version whose signatures finished writing."""
+def _newest(spark: SparkSession, folder: str, marker: str) -> int | None:
+    """Newest version that holds ``marker``."""
     fs, p, jvm = store._fs(spark, f"{folder}/runs")
     if not fs.exists(p):
         return None
@@ -105,9 +105,14 @@ def _committed(spark: SparkSession, folder: str) -> int | None:
     for st in fs.listStatus(p):
         name = st.getPath().getName()
         if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                f"{folder}/runs/{name}/signatures/_SUCCESS")):
+                f"{folder}/runs/{name}/{marker}")):
             done.append(int(name[2:]))
-    return max(done) if done else None
+    return max(done, default=None)
+
+
+def _committed(spark: SparkSession, folder: str) -> int | None:
+    """Newest version whose signatures finished writing."""
+    return _newest(spark, folder, "signatures/_SUCCESS")
 
 
 def refresh(spark: SparkSession, data_dir: str, folder: str) -> int:
@@ -125,7 +130,9 @@ def refresh(spark: SparkSession, data_dir: str, folder: str) -> int:
     changed = cut_lineage(changed)
     if last is not None and changed.limit(1).count() == 0:
         return last
-    version = 0 if last is None else last + 1
+    # A run that broke off leaves its version unfinished; the next run takes a new one.
+    begun = _newest(spark, folder, "daily")
+    version = 0 if begun is None else begun + 1
     out = f"{folder}/runs/v={version}"
     rebuilt_daily = daily_from_scored(articles.join(changed, "topic", "left_semi"),
                                       plan.join(changed, "topic", "left_semi"), closes)
@@ -136,9 +143,9 @@ def refresh(spark: SparkSession, data_dir: str, folder: str) -> int:
         prev = f"{folder}/runs/v={last}"
         daily = spark.read.parquet(f"{prev}/daily").join(changed, "topic", "left_anti").unionByName(rebuilt_daily)
         feats = spark.read.parquet(f"{prev}/features").join(changed, "topic", "left_anti").unionByName(rebuilt_feat)
-    daily.write.mode("overwrite").parquet(f"{out}/daily")
-    feats.write.mode("overwrite").parquet(f"{out}/features")
-    sig.write.mode("overwrite").parquet(f"{out}/signatures")
+    daily.write.parquet(f"{out}/daily")
+    feats.write.parquet(f"{out}/features")
+    sig.write.parquet(f"{out}/signatures")
     return version
 
 

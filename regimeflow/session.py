@@ -64,7 +64,7 @@ def spread_groups(df: DataFrame, *keys) -> DataFrame:
     return df.repartition(n, *keys)
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> None:
+def write_table(df: DataFrame, path: str, mode: str = "error", partition_by=None) -> None:
     """Write a result table as Parquet (the sink used by every job)."""
     writer = df.write.mode(mode)
     if partition_by:

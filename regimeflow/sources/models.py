@@ -1,24 +1,41 @@
-"""Model store: fitted models saved with their ordered feature lists."""
+"""Model store: every fit is a new version beside the earlier ones, and the newest complete one is read."""
 
 from __future__ import annotations
 
 import json
+import time
 
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import SparkSession
 
 
-def save_model(spark: SparkSession, model, path: str, features, extra: dict | None = None) -> None:
-    """Save an MLlib model and a one-row metadata table holding its feature order.
+def new_version(path: str) -> str:
+    """A folder for a fit of the model at ``path``; later fits sort behind it."""
+    return f"{path}/fit-{time.time_ns():020d}"
+
+
+def latest_version(spark: SparkSession, path: str, table: str = "") -> str | None:
+    """The newest version whose ``table`` was written to the end, or None."""
+    pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/fit-*{table}/_SUCCESS")
+    found = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)
+    done = max((str(status.getPath().getParent()) for status in found or ()), default=None)
+    return done and done.removesuffix(table)
 
-    Without a model only the metadata is saved.
-    """
+
+def save_model(spark: SparkSession, model, path: str, features, extra: dict | None = None) -> None:
+    """Save a forest, then a one-row table holding its feature order; without a model only the table."""
+    version = new_version(path)
     if model is not None:
-        model.write().overwrite().save(f"{path}/model")
+        model.save(f"{version}/model")
     meta = {"features": list(features), **(extra or {})}
-    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").json(f"{path}/meta")
+    spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.parquet(f"{version}/meta")
 
 
-def load_meta(spark: SparkSession, path: str) -> dict:
-    """The metadata saved with a model (feature order and settings)."""
-    row = spark.read.json(f"{path}/meta").first()
-    return json.loads(row["meta"])
+def load_model(spark: SparkSession, path: str) -> tuple[RandomForestClassificationModel | None, dict]:
+    """The newest forest, if its training gave one, with what was saved beside it."""
+    version = latest_version(spark, path, "/meta")
+    if version is None:
+        raise FileNotFoundError(f"no complete model in {path}")
+    meta = json.loads(spark.read.parquet(f"{version}/meta").first()["meta"])
+    model = None if meta.get("constant") is not None else RandomForestClassificationModel.load(f"{version}/model")
+    return model, meta

@@ -9,7 +9,6 @@ that finished (has ``_SUCCESS``).  No table is ever rewritten in place.
 from __future__ import annotations
 
 import os
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,16 +19,9 @@ from regimeflow.session import checkpoint_dir
 def state_root(spark: SparkSession, name: str, root: str | None = None) -> str:
     """Folder for a job's state and output.
 
-    Uses ``root`` when given, else the shared checkpoint folder of the
-    session.  Only a local session without any configured folder falls back
-    to a fresh temporary folder.
+    Uses ``root`` when given, else the checkpoint folder of the session.
     """
-    base = root or checkpoint_dir(spark)
-    if not base:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a shared folder for streaming state")
-        base = tempfile.mkdtemp(prefix="regimeflow-state-")
-    return f"{base.rstrip('/')}/{name}"
+    return f"{(root or checkpoint_dir(spark)).rstrip('/')}/{name}"
 
 
 def _fs(spark: SparkSession, path: str):
