@@ -43,7 +43,8 @@ def _fit_forest(train: DataFrame, features_col: str, label: str):
         return None, float(classes[0])
     clf = RandomForestClassifier(featuresCol=features_col, labelCol=label, probabilityCol="_proba",
                                  rawPredictionCol="_raw", predictionCol="_pred", **FOREST)
-    return clf.fit(train), None
+    # A copy leaves out the training summary, which holds the session and cannot always be sent to tasks.
+    return clf.fit(train).copy(), None
 
 
 def _score(model, constant, df: DataFrame, features_col: str, out: str) -> DataFrame:

@@ -1,6 +1,9 @@
 """Cleaning of CSV exports."""
 
+from pyspark.ml.functions import array_to_vector
+
 from regimeflow.plans.exports import clean_csv
+from regimeflow.plans.modeling import _fit_forest, _score
 from regimeflow.sources.tables import read_csv_table, write_csv_table
 
 
@@ -16,3 +19,12 @@ def test_clean_csv_keeps_text_and_drops_empty_records(spark, tmp_path):
                           ('"', "a\\"), ("#x", ",")])
     assert clean_csv(spark, clean, again) == (6, 1)
     assert sorted(tuple(r) for r in read_csv_table(spark, again).na.fill("").collect()) == [r for r in got if r != ("", "")]
+
+
+def test_counted_records_do_not_stop_later_models(spark, tmp_path):
+    rows = [(0.0, [0.0, 1.0]), (1.0, [1.0, 0.0])] * 5
+    write_csv_table(spark.createDataFrame([("a",)], "title string"), str(tmp_path / "raw"))
+    clean_csv(spark, str(tmp_path / "raw"), str(tmp_path / "clean"))
+    data = spark.createDataFrame(rows, "y double, x array<double>").withColumn("x", array_to_vector("x"))
+    model, constant = _fit_forest(data, "x", "y")
+    assert {(r.y, r.p > 0.5) for r in _score(model, constant, data, "x", "p").collect()} == {(0.0, False), (1.0, True)}
