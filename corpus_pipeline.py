@@ -7,7 +7,7 @@ last return documents with the same columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimeflow.llm.bpe import encode_documents
@@ -19,20 +19,41 @@ from regimeflow.llm.toxicity import score_toxicity, training_labels
 from regimeflow.session import maybe_broadcast
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ids are not among the rejected; rows without an id stay."""
-    return docs.join(maybe_broadcast(stored(rejected.select("doc_id"))), "doc_id", "left_anti").select(*docs.columns)
+def _without(docs: DataFrame, rejected: DataFrame, key: Column) -> DataFrame:
+    """The documents whose ``key`` is not among the rejected."""
+    rejected = maybe_broadcast(stored(rejected.toDF("rejected_key")))
+    return docs.join(rejected, key == F.col("rejected_key"), "left_anti")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that are more likely clean than toxic, as learnt from the ``labels`` table."""
-    scores = score_toxicity(docs, training_labels(spark, data_dir, docs))
-    return _without(docs, scores.where("predicted = 1"))
+    """Documents that are more likely clean than toxic, as learnt from the ``labels`` table.
+
+    The text alone decides, so rows without an id, or with one that others have too, are judged like all others.
+    """
+    text = F.xxhash64("text")
+    scores = score_toxicity(docs.select(text.alias("doc_id"), "text"), training_labels(spark, data_dir, docs))
+    return _without(docs, scores.where("predicted = 1").select("doc_id").distinct(), text)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares 80% of its runs of five words."""
-    return _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    """The document with the smallest id of each group that shares 80% of its runs of five words.
+
+    Rows are told apart by id and text.  One of several equal rows stays, and
+    rows without an id stay only if no other in their group has one.  Blank
+    texts are in no group.
+    """
+    text, row = F.xxhash64("text"), F.xxhash64("doc_id", "text")
+    groups = near_duplicates(docs.select(text.alias("doc_id"), "text")).where("n_shingles > 0")
+    groups = maybe_broadcast(stored(groups.select(F.col("doc_id").alias("text_key"), "component_id").distinct()))
+    rows = stored(docs.select("doc_id", text.alias("text_key"), row.alias("row_key")).join(groups, "text_key"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
+    kept = rows.groupBy("component_id").agg(first).select(F.col("first.row_key").alias("row_key"))
+    left = _without(docs, rows.join(kept, "row_key", "left_anti").select("row_key").distinct(), row)
+    # Only rows that have equals are brought together.
+    equal = rows.join(kept, "row_key").groupBy("row_key").agg(F.count("*").alias("n")).where("n > 1").select("row_key")
+    equal = maybe_broadcast(stored(equal.toDF("equal_key")))
+    one = left.join(equal, row == F.col("equal_key")).dropDuplicates(["equal_key"]).select(*docs.columns)
+    return left.join(equal, row == F.col("equal_key"), "left_anti").union(one)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -63,6 +63,26 @@ def test_no_vectors(spark):
     assert vectors.near_vectors(table.limit(0)).count() == 0
 
 
+def test_rejected_rows_without_ids_of_their_own(spark, tmp_path):
+    # The insult is a made-up word.
+    plain = [" ".join(f"{w}{i}" for w in "abcdefghij") for i in range(60)]
+    rude = [f"{t} zorkface you zorkface" for t in plain]
+    labelled = [(i, t) for i, t in enumerate(plain + rude)]
+    spark.createDataFrame([(i, int(i >= 60)) for i, _ in labelled], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    clean = [(None, "k l m n o p q"), (500, "r s t u v w x")]
+    docs = spark.createDataFrame([*labelled, *clean, (None, rude[0]), (500, rude[1])], "doc_id long, text string")
+    left = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()
+    assert sorted(left, key=str) == sorted([*labelled[:60], *clean], key=str)
+
+
+def test_one_of_equal_rows_stays(spark):
+    a, b, c = ("a b c d e f g", "h i j k l m n", "o p q r s t u")
+    rows = [(1, a), (1, a), (None, a), (1, b), (2, b), (None, c), (None, c), (3, None), (4, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(left, key=str) == sorted([(1, a), (1, b), (None, c), (3, None), (4, None), (None, "")], key=str)
+
+
 def test_pipeline(spark, data_root):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR names no folder")
