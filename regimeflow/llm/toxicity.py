@@ -27,8 +27,8 @@ from regimeflow.session import maybe_broadcast
 
 #: Labelled documents that the trees and the calibration are fitted on, at most; a hash of the id picks them.
 FITTED_ROWS = 100_000
-#: Entries of the word list, at most, and the toxic documents that must hold each.
-LIST_SIZE, LEAST_DOCUMENTS = 5_000, 6
+#: Terms that a labelled document adds to those tested for the word list, at most about so many.
+NEW_TERMS = 100
 #: How many times as many toxic documents as others, by their shares, a listed word is in.
 LEAST_RATIO = 8.0
 #: Letters that a word's beginning has.
@@ -66,6 +66,9 @@ def toxic_terms(labelled: DataFrame) -> DataFrame:
     """``(term, weight)``: the terms that mark toxic documents, by log ratio of their shares of documents.
 
     ``labelled`` has ``text`` and ``toxic`` (0 or 1); all its rows are counted.
+    A term is listed if chance alone would hardly bring about its count in toxic
+    documents for any of the terms tested.  More documents have more terms, so
+    they ask for more evidence, and the list needs no fixed size.
     """
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -82,16 +85,20 @@ def toxic_terms(labelled: DataFrame) -> DataFrame:
         .mapInPandas(count, "term string, clean long, toxic long")
         .groupBy("term")
         .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .where(F.col("toxic") >= LEAST_DOCUMENTS)
+        .where("toxic > 0")
     )
+    documents = F.col("all_toxic") + F.col("all_clean")
+    # The chance of such a count is exp(-evidence) at most (Chernoff's bound).
+    among = F.col("toxic") + F.col("clean")
+    evidence = F.col("toxic") * F.log(F.col("toxic") / among * documents / F.col("all_toxic")) + F.when(
+        F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / among * documents / F.col("all_clean"))
+    ).otherwise(0.0)
     share = (F.col("toxic") + 0.5) / (F.col("all_toxic") + 1) / ((F.col("clean") + 0.5) / (F.col("all_clean") + 1))
     return (
         counts.join(F.broadcast(totals))
-        .select("term", F.log(share).alias("weight"), "toxic")
+        .where(evidence >= F.log(NEW_TERMS * documents))
+        .select("term", F.log(share).alias("weight"))
         .where(F.col("weight") >= float(np.log(LEAST_RATIO)))
-        .orderBy(F.col("toxic") * F.col("weight"), "term", ascending=[False, True])
-        .limit(LIST_SIZE)
-        .select("term", "weight")
     )
 
 
@@ -142,7 +149,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, fitted_rows: int = FITT
     if not rows or toxic in (0, rows):
         share = float(toxic / rows) if rows else 0.0
         return docs.select("doc_id", F.lit(share).alias("score"), F.lit(int(share >= 0.5)).alias("predicted"))
-    terms = {r.term: r.weight for r in toxic_terms(labelled).collect()}  # LIST_SIZE rows at most
+    terms = {r.term: r.weight for r in toxic_terms(labelled).collect()}  # words that mark toxic texts, a small part of the vocabulary
     sent = docs.sparkSession.sparkContext.broadcast(terms)
 
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
