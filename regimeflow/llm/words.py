@@ -61,8 +61,11 @@ class Words:
         return np.diff(self.first)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Find the words of texts; nulls have none."""
+def split_words(texts: pa.Array, apart: np.ndarray | None = None) -> Words:
+    """Find the words of texts; nulls have none.
+
+    ``apart`` tells for each byte whether it stands between words, if these aren't the usual blanks.
+    """
     offsets = _offsets(texts).astype(np.int64)
     size = int(offsets[-1] - offsets[0])
     data = np.zeros(size + 8, np.uint8)
@@ -71,7 +74,7 @@ def split_words(texts: pa.Array) -> Words:
     offsets = offsets - offsets[0]
     data[:size] += ((data[:size] - np.uint8(65)) < 26).view(np.uint8) << 5
     inside = np.zeros(size + 1, bool)
-    inside[:size] = (data[:size] != 32) & ((data[:size] - np.uint8(9)) > 4)
+    inside[:size] = (data[:size] != 32) & ((data[:size] - np.uint8(9)) > 4) if apart is None else ~apart[data[:size]]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     begins[offsets] = inside[offsets]
