@@ -36,9 +36,9 @@ COVERED = 80
 LISTED = 2_000
 #: Pointers with the same leading words that go to one task.  The common leading words of a corpus of n words
 #: are fewer than n / POINTERS, and every task gets their list.
-POINTERS = 1 << 20
+POINTERS = 1 << 19
 #: Bytes of text whose pointers are dealt at a time.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 2 << 20
 #: Bits, as a power of two, of the table that tells which words are frequent enough for a phrase.
 SIEVE_BITS = 26
 
