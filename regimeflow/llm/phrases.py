@@ -20,6 +20,7 @@ from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,8 +38,10 @@ LISTED = 2_000
 #: Pointers with the same leading words that go to one task.  The common leading words of a corpus of n words
 #: are fewer than n / POINTERS, and every task gets their list.
 POINTERS = 1 << 19
-#: Bytes of text whose pointers are dealt at a time.
-SLICE_BYTES = 2 << 20
+#: Bytes of text that are read at a time.
+SLICE_BYTES = 1 << 20
+#: A word that is at least one in so many gets a short number.  There are no more such words, and every task has them.
+NUMBERED = 1 << 20
 #: Bits, as a power of two, of the table that tells which words are frequent enough for a phrase.
 SIEVE_BITS = 26
 
@@ -54,11 +57,11 @@ def _read(batch: pa.RecordBatch) -> tuple:
     names = [int.from_bytes(blake2b(name.encode(), digest_size=8).digest()) for name in langs.dictionary.to_pylist()]
     owner = np.repeat(np.arange(len(batch)), words.counts)
     of_text = np.array(names, np.uint64)[langs.indices.to_numpy()]
-    return words, mix(word_hashes(words) ^ of_text[owner]) | np.uint64(1), owner
+    return words, mix(word_hashes(words) ^ of_text[owner]) | np.uint64(1 << 63), owner
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", SLICE_BYTES):
         words, keys, owner = _read(batch)
         found, at, times = np.unique(keys, return_index=True, return_counts=True)
         data = words.data.tobytes()
@@ -66,18 +69,34 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [pa.array(found.view(np.int64)), batch.column("lang").take(pa.array(owner[at])),
              pa.array(spelt, pa.binary()).cast(pa.string()), pa.array(times)],
-            ["key", "lang", "word", "n"],
+            ["hash", "lang", "word", "n"],
         )
 
 
-def _frequent_runs(batches: Iterator[pa.RecordBatch], sieve: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The keys of all words in turn, with one 0 wherever a piece ends or words stand that are too rare for a phrase."""
+class Numbers:
+    """Short numbers for frequent words, from 1 for the most frequent.  They take little room where pointers are packed."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        self.order = np.argsort(keys)
+        self.keys = keys[self.order]
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        """Keys, replaced by numbers where there are any."""
+        if not len(self.keys):
+            return keys
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, (self.order[at] + 1).astype(np.uint64), keys)
+
+
+def _frequent_runs(batches: Iterator[pa.RecordBatch], sieve: np.ndarray, numbers: Numbers) -> Iterator[pa.RecordBatch]:
+    """All words in turn, by number or key, with one 0 wherever a piece ends or words stand that are too rare for a phrase."""
     for batch in text_slices(batches, "text", SLICE_BYTES):
         words, keys, owner = _read(batch)
         if not len(keys):
             continue
         slot = keys & np.uint64((1 << SIEVE_BITS) - 1)
         rare = sieve[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 0
+        keys = numbers.of(keys)
         keys[rare] = 0
         signs = np.append(0, np.cumsum(_BREAKS[words.data], dtype=np.int32))
         apart = (signs[words.start[1:]] > signs[words.end[:-1]]) | (owner[1:] != owner[:-1])
@@ -127,19 +146,26 @@ def _counted(runs: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([lists, pa.array(times.astype(np.int64))], ["words", "n"])
 
 
+def _pack(suffixes: np.ndarray) -> bytes:
+    """Compressed suffixes, the lowest bytes of all words first: the higher bytes of short numbers are all 0."""
+    return pa.compress(np.ascontiguousarray(suffixes.reshape(-1, 1).view(np.uint8).T).tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(data: bytes, n: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, LONGEST * 8 * n, "zstd", asbytes=True), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view(np.uint64).reshape(LONGEST, n)
+
+
 def _dealt(batches: Iterator[pa.RecordBatch], common: list[np.ndarray], tasks: int) -> Iterator[pa.RecordBatch]:
     """Pointers packed by the task that their leading words name; it has a number for each count of leading words."""
     for suffixes, leading in _pointers(batches, common):
         for lead in range(1, LONGEST):
             some = suffixes[:, (leading == lead) & (suffixes[lead] != 0)]
-            task = (_run_hash(some[:lead]) % np.uint64(tasks)).astype(np.int64)
-            order = np.argsort(task, kind="stable")
-            some, task = some[:, order], task[order]
+            hashes = _run_hash(some[:lead]) >> np.uint64(32)
+            order = np.argsort(hashes)  # equal words stand together and pack well
+            some, task = some[:, order], (hashes[order] * np.uint64(tasks) >> np.uint64(32)).astype(np.int64)
             starts = np.flatnonzero(np.diff(task, prepend=-1))
-            packed = [
-                pa.compress(np.ascontiguousarray(some[:, i:j]).tobytes(), "zstd", asbytes=True)
-                for i, j in zip(starts, np.append(starts[1:], len(task)))
-            ]
+            packed = [_pack(some[:, i:j]) for i, j in zip(starts, np.append(starts[1:], len(task)))]
             sizes = np.diff(np.append(starts, len(task)))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(starts), lead, np.int32)), pa.array(task[starts]), pa.array(sizes),
@@ -170,9 +196,10 @@ def equal_parts(suffixes: np.ndarray, lead: int, least: int) -> Iterator[tuple[n
 
 def _sorted_counts(table: pa.Table, least: int) -> pa.Table:
     """The phrases of one task's pointers."""
-    packed = zip(table.column("n").to_pylist(), table.column("suffixes").to_pylist())
-    unpacked = (pa.decompress(data, LONGEST * 8 * n, "zstd", asbytes=True) for n, data in packed)
-    suffixes = np.hstack([np.frombuffer(data, np.uint64).reshape(LONGEST, -1) for data in unpacked])
+    sizes = table.column("n").to_numpy()
+    suffixes = np.empty((LONGEST, sizes.sum()), np.uint64)
+    for n, end, data in zip(sizes, np.cumsum(sizes), table.column("suffixes")):
+        suffixes[:, end - n : end] = _unpack(data.as_py(), n)
     found = list(equal_parts(suffixes, table.column("lead")[0].as_py(), least))
     return pa.table(
         {"words": pa.array([run.view(np.int64) for run, _ in found], pa.list_(pa.int64())),
@@ -180,18 +207,17 @@ def _sorted_counts(table: pa.Table, least: int) -> pa.Table:
     )
 
 
-def _phrase_counts(docs: DataFrame, words: DataFrame, least: int) -> DataFrame:
-    """``words`` (keys) and ``n`` of each phrase of two words or more that occurs ``least`` times or more."""
+def _phrase_counts(docs: DataFrame, words: DataFrame, total: int, numbers: Numbers, least: int) -> DataFrame:
+    """``words`` and ``n`` of each phrase of two words or more that occurs ``least`` times or more."""
     spark = docs.sparkSession
-    slot = f"key & {(1 << SIEVE_BITS) - 1}"
+    slot = f"hash & {(1 << SIEVE_BITS) - 1}"
     bits = words.where(F.col("n") >= least).groupBy(F.expr(f"shiftright({slot}, 6)").alias("at"))
-    bits = bits.agg(F.bit_or(F.expr("shiftleft(1L, cast(key & 63 as int))")).alias("bits")).toPandas()  # at most 2**20 rows
+    bits = bits.agg(F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits")).toPandas()  # at most 2**20 rows
     sieve = np.zeros(1 << SIEVE_BITS - 6, np.uint64)
     sieve[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
-    sieve = spark.sparkContext.broadcast(sieve)
-    runs = stored(docs.mapInArrow(lambda batches: _frequent_runs(batches, sieve.value), "words binary"))
+    sent = spark.sparkContext.broadcast((sieve, numbers))
+    runs = stored(docs.mapInArrow(lambda batches: _frequent_runs(batches, *sent.value), "words binary"))
 
-    total = words.agg(F.sum("n")).first()[0] or 0
     counted, shorter = [], words.select(F.array("key").alias("words"), "n")
     common: list[np.ndarray] = []
     while len(common) < LONGEST - 1:
@@ -228,9 +254,14 @@ def collocations(docs: DataFrame, least: int = LEAST, covered: int = COVERED, li
     """
     limit_batches(docs.sparkSession)
     docs = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
-    words = docs.mapInArrow(_count_words, "key long, lang string, word string, n long").groupBy("key")
-    words = stored(words.agg(F.sum("n").alias("n"), F.min("lang").alias("lang"), F.min("word").alias("word")))
-    phrases = _phrase_counts(docs, words, least)
+    words = docs.mapInArrow(_count_words, "hash long, lang string, word string, n long")
+    words = stored(words.groupBy("hash", "lang", "word").agg(F.sum("n").alias("n")))
+    total = words.agg(F.sum("n")).first()[0] or 0
+    often = words.where(F.col("n") > total / NUMBERED).select("hash", "n").toPandas().sort_values(["n", "hash"], ascending=False)
+    numbers = Numbers(often["hash"].to_numpy(np.int64).view(np.uint64))
+    keys = F.pandas_udf(lambda hashes: pd.Series(numbers.of(hashes.to_numpy().view(np.uint64)).view(np.int64)), "long")
+    words = words.withColumn("key", keys("hash"))
+    phrases = _phrase_counts(docs, words, total, numbers, least)
     frequent = words.where(F.col("n") >= least)
     counts = stored(
         phrases.select("words", "n", F.lit(None).cast("string").alias("lang"))
