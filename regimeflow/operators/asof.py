@@ -83,3 +83,57 @@ def asof_backward(events: DataFrame, series: DataFrame, keys, event_date: str, s
         *[F.col(f"_ev.{c}").alias(c) for c in ev_cols],
         *[F.col(f"_last.{c}").alias(c) for c in payload_cols if c not in ev_cols],
     )
+
+
+#: Days of one series that are searched as a unit by ``nearest_around``.
+BLOCK_DAYS = 366
+
+
+def nearest_around(
+    left: DataFrame,
+    series: DataFrame,
+    key: str,
+    date: str = "date",
+    value: str = "close",
+    block_days: int = BLOCK_DAYS,
+) -> DataFrame:
+    """``left`` with the nearest values of its series around each date, however far away.
+
+    Adds ``next_date`` and ``next_{value}``, the first on or after the date, and
+    ``prev_date`` and ``prev_{value}``, the last strictly before it; they are null
+    where there is none.  ``series`` holds ``key``, ``date`` and ``value`` and has
+    one row per key and date; rows with a null value count as absent.  Rows of
+    ``left`` with a null key or date find nothing.
+
+    Only the days that ``left`` asks for take part, not its rows.  Each key's days
+    are cut into blocks that are searched on their own, so one long series is
+    spread over many tasks.  What lies beyond a block's edge comes from the first
+    and last values of the key's other blocks, a row for each.
+    """
+    found = F.struct(F.col(date).alias("date"), F.col(value).alias("value")).alias("at")
+    prices = series.where(F.col(value).isNotNull()).select(F.col(key).alias("_key"), F.col(date).alias("_day"), found)
+    asked = left.select(F.col(key).alias("_key"), F.col(date).alias("_day")).distinct()
+    asked = asked.withColumn("at", F.lit(None).cast(prices.schema["at"].dataType))
+    days = prices.unionByName(asked).groupBy("_key", "_day").agg(F.max("at").alias("at"))
+    days = days.withColumn("_block", F.floor(F.unix_date("_day") / block_days))
+
+    across = Window.partitionBy("_key").orderBy("_block")
+    beyond = days.groupBy("_key", "_block").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    beyond = beyond.select(
+        "_key", "_block",
+        F.first("first", ignorenulls=True).over(across.rowsBetween(1, Window.unboundedFollowing)).alias("after"),
+        F.last("last", ignorenulls=True).over(across.rowsBetween(Window.unboundedPreceding, -1)).alias("before"),
+    )
+    inside = Window.partitionBy("_key", "_block").orderBy("_day")
+    near = days.select(
+        "_key", "_day", "_block",
+        F.first("at", ignorenulls=True).over(inside.rowsBetween(0, Window.unboundedFollowing)).alias("next"),
+        F.last("at", ignorenulls=True).over(inside.rowsBetween(Window.unboundedPreceding, -1)).alias("prev"),
+    ).join(beyond, ["_key", "_block"])
+    near = near.select("_key", "_day", F.coalesce("next", "after").alias("_next"), F.coalesce("prev", "before").alias("_prev"))
+    joined = left.join(near, (left[key] == near["_key"]) & (left[date] == near["_day"]), "left")
+    return joined.select(
+        *(left[c] for c in left.columns),
+        F.col("_next.date").alias("next_date"), F.col("_next.value").alias(f"next_{value}"),
+        F.col("_prev.date").alias("prev_date"), F.col("_prev.value").alias(f"prev_{value}"),
+    )

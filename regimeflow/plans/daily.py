@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimeflow.functions.text import normalize_whitespace
-from regimeflow.operators.asof import asof_forward
+from regimeflow.operators.asof import asof_forward, nearest_around
 from regimeflow.operators.daily import DAILY_STAT_COLUMNS, daily_sentiment_stats
 from regimeflow.operators.lexicon import lexicon_field_sentiment
 from regimeflow.sources.articles import dated_clean_articles
-from regimeflow.sources.feeds import company_articles
-from regimeflow.sources.prices import daily_closes
+from regimeflow.sources.feeds import COLLECT_COMPANY_NEWS_SQL, company_articles
+from regimeflow.sources.prices import LOAD_DAILY_PRICES_SQL, daily_closes
 from regimeflow.sources.scores import article_field_sentiment
 from regimeflow.sources.tables import read_table
 
@@ -179,6 +179,30 @@ def company_news_to_daily(spark: SparkSession, data_dir: str, tolerance_days: in
     return out.select("symbol", "date", *DAILY_STAT_COLUMNS, "level")
 
 
+COMPANY_NEWS_REACTION_SQL = f"""
+WITH a AS ({COLLECT_COMPANY_NEWS_SQL}), p AS ({LOAD_DAILY_PRICES_SQL})
+SELECT a.payload_id, a.position, a.symbol, a.date, n.date AS next_date, n.close AS next_close,
+       b.date AS prev_date, b.close AS prev_close,
+       CASE WHEN b.close <> 0 THEN n.close / b.close - 1 END AS reaction
+FROM a
+ASOF JOIN p n ON a.symbol = n.symbol AND a.date <= n.date
+ASOF LEFT JOIN p b ON a.symbol = b.symbol AND a.date > b.date
+"""
+
+
+def company_news_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company article with the ticker's next close, and the move since the last close before its day.
+
+    The next close may be of the same day or any later one; articles after the
+    last close are left out.  ``reaction`` is null without an earlier close or
+    if that is 0.
+    """
+    news = company_articles(read_table(spark, data_dir, "ticker_payloads")).select("payload_id", "position", "symbol", "date")
+    paired = nearest_around(news, daily_closes(read_table(spark, data_dir, "quotes")), "symbol")
+    reaction = F.try_divide("next_close", "prev_close") - 1
+    return paired.where(F.col("next_date").isNotNull()).withColumn("reaction", reaction)
+
+
 CORRELATION_COLUMNS = ("summary_mean", "headline_mean", "overall_mean", "level")
 
 

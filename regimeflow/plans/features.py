@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimeflow.operators import windows as W
+from regimeflow.operators.densify import densify_daily as every_day
 from regimeflow.plans.daily import DAILY_COLUMNS, NEWS_TO_DAILY_SQL, news_to_daily
 from regimeflow.session import cut_lineage
 
@@ -176,3 +177,19 @@ def time_split(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF) -> Data
     """'train' for rows dated on or before the cut-off, else 'test'."""
     ft = feature_table(spark, data_dir).select("topic", "date")
     return ft.withColumn("split", F.when(F.col("date") <= F.lit(cutoff).cast("date"), "train").otherwise("test"))
+
+
+DENSIFY_DAILY_SQL = f"""
+WITH f AS ({FEATURE_TABLE_SQL}),
+days AS (
+  SELECT topic, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date FROM f GROUP BY topic
+)
+SELECT topic, date, {", ".join(f"last_value(f.{c} IGNORE NULLS) OVER w AS {c}" for c in FEATURE_TABLE_COLUMNS[2:])}
+FROM days LEFT JOIN f USING (topic, date)
+WINDOW w AS (PARTITION BY topic ORDER BY date ROWS UNBOUNDED PRECEDING)
+"""
+
+
+def densify_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table with a row for every calendar day; days without news carry the last known values."""
+    return every_day(feature_table(spark, data_dir))
