@@ -34,9 +34,11 @@ def log_densities(y, X, coef, sigma):
     return -0.5 * z * z - np.log(sigma * np.sqrt(2 * np.pi))
 
 
-def hamilton_filter(y, X, coef, sigma, P):
+def hamilton_filter(y, X, coef, sigma, P, start=None):
     """Filtered state probabilities (n, k), one-step predictions and log-likelihood.
 
+    ``start`` holds the state probabilities before the first row, by default the
+    stationary ones.
     Densities are scaled by the largest of each row, so a far outlier still
     tells the states apart.
     """
@@ -46,7 +48,7 @@ def hamilton_filter(y, X, coef, sigma, P):
     f = np.exp(log_f - top[:, None])
     filt = np.empty((n, k))
     pred = np.empty((n, k))
-    prob = stationary(P)
+    prob = stationary(P) if start is None else np.asarray(start, float)
     llf = float(top.sum())
     for t in range(n):
         p = P.T @ prob

@@ -85,15 +85,16 @@ def resolve_dates(landed: DataFrame) -> DataFrame:
     )
 
 
-def dated_clean_articles(landed: DataFrame) -> DataFrame:
-    """Cleaned lines with the UTC date of their raw time stamp, in one pass.
+def dated_clean_articles(landed: DataFrame, keep=()) -> DataFrame:
+    """Cleaned lines with the UTC date of their raw time stamp, in one pass, and the columns ``keep`` as they are.
 
     The date comes from the raw ``published_at`` (trimmed) exactly as
     :func:`resolve_dates` gives it; cleaning and dating need no join.
     """
-    base = drop_blank_rows(landed.select("row_id", *TEXT_FIELDS))
+    base = drop_blank_rows(landed.select("row_id", *TEXT_FIELDS, *keep))
     return base.select(
         "row_id",
+        *keep,
         *[normalize_whitespace(f).alias(f) for f in TEXT_FIELDS],
         utc_date(parse_utc_timestamp("published_at")).alias("date"),
     )

@@ -68,3 +68,20 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p, _ = _fs(spark, path)
     return bool(fs.exists(p))
+
+
+def run_keyed_stream(rows: DataFrame, write, root: str) -> None:
+    """Run a stream with keyed state until its input is used up, handing each batch to ``write(batch, batch_id)``.
+
+    Keyed state needs a store with column families, which Spark's default has not.
+    """
+    spark = rows.sparkSession
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        query = (rows.writeStream.foreachBatch(write).option("checkpointLocation", f"{root}/_checkpoint")
+                 .trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        spark.conf.set(setting, before)
