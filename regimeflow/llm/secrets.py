@@ -10,7 +10,8 @@ user name or an address beside a secret.
 Parts get their place in the text from the lengths of what a split at the
 pattern leaves, and scopes are joined by one sweep along each text: the last
 end before a part and the first start behind it show whether any part of a
-role is in reach, however many there are.
+role is in reach, however many there are.  Parts that overlap don't complete
+each other, so an address isn't reported for the digits that it holds itself.
 """
 
 from __future__ import annotations
@@ -77,8 +78,9 @@ def secret_spans(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored.  Returns one
     row per row of ``docs``: ``doc_id``, ``text_hash`` and ``spans``, an array of
-    ``start``, ``rank`` (of the kind in ``PARTS``), ``kind``, ``end`` and
-    ``after`` (where all spans before it end) in text order.  Places count code
+    ``start``, ``rank`` (of the kind in ``PARTS``), ``kind``, ``end``, ``masked``
+    (false for digits inside an address, such as a commit's in a link) and ``after``
+    (where all masked spans before it end) in text order.  Places count code
     points from 0; the end is exclusive.  A null text is empty and has no spans.
     Repeated rows have the same spans.
     """
@@ -104,11 +106,11 @@ def secret_spans(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
         .select(*texts, "rank", "about.kind", "about.role", (F.col("end") - F.col("m.size")).alias("start"), "end")
     )
     before = Window.partitionBy(*texts).orderBy("start", "rank").rowsBetween(Window.unboundedPreceding, -1)
-    spans = parts.withColumn("reported", _reported(texts, scope)).where("reported")
+    spans = _reported(parts, texts, scope)
     # Where the spans before a span end, for those that cut the text at the spans.
-    spans = spans.withColumn("after", F.coalesce(F.max("end").over(before), F.lit(0)))
+    spans = spans.withColumn("after", F.coalesce(F.max(F.when(F.col("masked"), F.col("end"))).over(before), F.lit(0)))
     found = spans.groupBy(*texts).agg(
-        F.sort_array(F.collect_list(F.struct("start", "rank", "kind", "end", "after"))).alias("spans")
+        F.sort_array(F.collect_list(F.struct("start", "rank", "kind", "end", "masked", "after"))).alias("spans")
     )
     found = found.select(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_hash"), "spans")
     same = F.col("doc_id").eqNullSafe(F.col("of")) & (F.col("text_hash") == F.col("of_hash"))
@@ -116,32 +118,44 @@ def secret_spans(docs: DataFrame, scope: int = SCOPE) -> DataFrame:
     return seen.join(found, same, "left").select(*texts, F.coalesce("spans", none).alias("spans"))
 
 
-def _reported(texts: list[str], scope: int) -> Column:
-    """Whether a part is telling by itself or has a part in its scope that completes it."""
-    along = Window.partitionBy(*texts).orderBy("start")
+def _reported(parts: DataFrame, texts: list[str], scope: int) -> DataFrame:
+    """The parts that are telling by themselves or have a part in their scope that completes them.
+
+    Each part is swept as two points, its start and its end: parts that end before
+    it are looked up from its start, and those that start behind it from its end.
+    """
+    ends = F.array(*(F.struct(F.col(c).alias("at"), F.lit(c == "start").alias("opens")) for c in ("start", "end")))
+    points = parts.select("*", F.explode(ends).alias("point")).select("*", "point.*").drop("point")
+    along = Window.partitionBy(*texts).orderBy("at")
     so_far = along.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     from_here = along.rangeBetween(Window.currentRow, Window.unboundedFollowing)
 
     def near(role: str) -> Column:
-        last_end = F.max(F.when(F.col("role") == role, F.col("end"))).over(so_far)
-        next_start = F.min(F.when(F.col("role") == role, F.col("start"))).over(from_here)
-        return F.coalesce(last_end >= F.col("start") - scope, F.lit(False)) | F.coalesce(
-            next_start <= F.col("end") + scope, F.lit(False)
-        )
+        last_end = F.max(F.when((F.col("role") == role) & ~F.col("opens"), F.col("at"))).over(so_far)
+        next_start = F.min(F.when((F.col("role") == role) & F.col("opens"), F.col("at"))).over(from_here)
+        return F.coalesce(F.when(F.col("opens"), last_end >= F.col("at") - scope).otherwise(next_start <= F.col("at") + scope), F.lit(False))
 
-    return reduce(
+    told = reduce(
         Column.__or__,
         ((F.col("kind") == p.kind) & (reduce(Column.__or__, map(near, p.needs)) if p.needs else F.lit(True)) for p in PARTS),
     )
+    address_end = F.max(F.when((F.col("kind") == "endpoint") & F.col("opens"), F.col("end"))).over(so_far)
+    inside = F.col("opens") & (F.col("kind") == "hex") & F.coalesce(address_end >= F.col("end"), F.lit(False))
+    seen = points.select(*parts.columns, told.alias("told"), inside.alias("inside"))
+    told = seen.groupBy(*parts.columns).agg(F.bool_or("told").alias("told"), (~F.bool_or("inside")).alias("masked"))
+    return told.where("told").drop("told")
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]", scope: int = SCOPE) -> DataFrame:
     """The documents with each credential part replaced by a mark, and ``n_chars``, if there, set anew.
 
     ``docs`` has ``doc_id`` and ``text``; every row and column is kept, and texts
-    without credentials, null ones included, stay as they are.
+    without credentials, null ones included, stay as they are.  So do links that
+    hold long digits, unless they stand beside a secret.  Equal rows stay equal, and
+    an empty table gives one.
     """
-    found = secret_spans(docs, scope).where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
+    found = secret_spans(docs, scope).withColumn("spans", F.filter("spans", lambda s: s["masked"]))
+    found = found.where(F.size("spans") > 0).dropDuplicates(["doc_id", "text_hash"])
     found = maybe_broadcast(stored(found.select(F.col("doc_id").alias("of"), "text_hash", "spans")))
     rows, text = docs.select(F.struct("*").alias("doc")), F.col("doc.text")
     same = F.col("doc.doc_id").eqNullSafe(F.col("of")) & (F.xxhash64(text) == F.col("text_hash"))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimeflow.llm.scratch import limit_batches, stored
-from regimeflow.session import maybe_broadcast
+from regimeflow.session import BROADCAST_MAX_ROWS, maybe_broadcast
 
 #: Labelled documents that the trees and the calibration are fitted on, at most; a hash of the id picks them.
 FITTED_ROWS = 100_000
@@ -129,42 +129,69 @@ def text_features(text: str, weights: dict[str, float]) -> tuple[float, ...]:
     )
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, fitted_rows: int = FITTED_ROWS) -> DataFrame:
+def _own_terms(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """``texts`` with the listed terms that each holds, and their weights, by a join."""
+
+    def spell(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in _pieces(frames):
+            yield frame.assign(term=[list(_terms(t)) for t in frame["text"]]).drop(columns="text").explode("term").dropna()
+
+    keyed = texts.withColumn("text_key", F.xxhash64("text"))
+    held = keyed.select("text_key", "text").dropDuplicates(["text_key"]).mapInPandas(spell, "text_key long, term string")
+    held = held.join(terms, "term").groupBy("text_key").agg(F.collect_list(F.struct("term", "weight")).alias("held"))
+    held = held.select("text_key", F.col("held.term").alias("own_terms"), F.col("held.weight").alias("own_weights"))
+    return keyed.join(held, "text_key", "left").drop("text_key")
+
+
+def score_toxicity(docs: DataFrame, labelled: DataFrame, fitted_rows: int = FITTED_ROWS,
+                   most_terms: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """The probability that each document is toxic.
 
     ``docs`` has ``doc_id`` and ``text``; ``labelled`` has these and ``toxic``.
     Other columns are ignored.  Returns one row per row of ``docs``: ``doc_id``,
     ``score`` (0 to 1) and ``predicted`` (1 if the score is 0.5 or more).  A null
-    text counts as empty; labelled rows without a label are left out.  If all
-    labels are the same, or there are none, that label's share is every score.
+    text counts as empty; labelled rows without a label are left out.  Without
+    two different labelled rows of each kind, the share of toxic ones is every score.
 
-    The word list counts all labelled rows.  Trees and calibration are fitted on
-    about ``fitted_rows`` of them at most, one in four for the calibration.
+    The word list counts all labelled rows.  Every task gets it if it has up to
+    ``most_terms`` terms; a longer one is joined with the terms of each text, with
+    the same result.  Trees and calibration are fitted on about ``fitted_rows`` of
+    the labelled rows at most, one in four of each kind for the calibration.
     """
     limit_batches(docs.sparkSession)
     text = F.coalesce("text", F.lit("")).alias("text")
     labelled = labelled.where("toxic in (0, 1)").select("doc_id", text, F.col("toxic").cast("int").alias("toxic"))
     labelled = stored(labelled)
     rows, toxic = labelled.agg(F.count("*"), F.sum("toxic")).first()
-    if not rows or toxic in (0, rows):
+    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000))
+    chosen = labelled.withColumn("place", place).where(F.col("place") < 1_000_000 * min(1.0, fitted_rows / max(rows, 1)))
+    # The lowest quarter of each kind calibrates, so two different rows are enough for both parts.
+    quarter = dict(chosen.groupBy("toxic").agg(F.percentile_approx("place", 0.25)).collect())
+    held = F.col("place") <= F.when(F.col("toxic") == 1, F.lit(quarter.get(1))).otherwise(F.lit(quarter.get(0)))
+    chosen = stored(chosen.select("text", "toxic", held.alias("held")))
+    if chosen.select("toxic", "held").distinct().count() < 4:
         share = float(toxic / rows) if rows else 0.0
         return docs.select("doc_id", F.lit(share).alias("score"), F.lit(int(share >= 0.5)).alias("predicted"))
-    terms = {r.term: r.weight for r in toxic_terms(labelled).collect()}  # words that mark toxic texts, a small part of the vocabulary
-    sent = docs.sparkSession.sparkContext.broadcast(terms)
+    terms = stored(toxic_terms(labelled))
+    few = terms.limit(most_terms + 1).count() <= most_terms
+    sent = docs.sparkSession.sparkContext.broadcast({r.term: r.weight for r in terms.collect()} if few else None)
 
     def features(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in _pieces(frames):
-            made = pd.DataFrame([text_features(t, sent.value) for t in frame["text"]], columns=FEATURES, index=frame.index)
-            yield pd.concat([frame.drop(columns="text"), made], axis=1)
+            if few:
+                made = [text_features(t, sent.value) for t in frame["text"]]
+            else:
+                own = zip(frame["text"], frame.pop("own_terms"), frame.pop("own_weights"))
+                made = [text_features(text, {} if held is None else dict(zip(held, weights))) for text, held, weights in own]
+            yield pd.concat([frame.drop(columns="text"), pd.DataFrame(made, columns=FEATURES, index=frame.index)], axis=1)
 
     def described(texts: DataFrame) -> DataFrame:
         kept = [f"{n} {k}" for n, k in texts.dtypes if n != "text"]
+        texts = texts if few else _own_terms(texts, terms)
         return texts.mapInPandas(features, ", ".join([*kept, *(f"{n} double" for n in FEATURES)]))
 
-    place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000))
-    chosen = labelled.withColumn("place", place).where(F.col("place") < 1_000_000 * min(1.0, fitted_rows / rows))
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    known = assembler.transform(stored(described(chosen))).select("features", "toxic", (F.col("place") % 4 == 0).alias("held"))
+    known = assembler.transform(stored(described(chosen))).select("features", "toxic", "held")
     trees = GBTClassifier(labelCol="toxic", maxDepth=3, maxIter=20, stepSize=0.2, seed=7).fit(known.where("not held"))
 
     def raw(model_output: DataFrame) -> DataFrame:
