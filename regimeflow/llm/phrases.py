@@ -51,26 +51,41 @@ _M = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _read(batch: pa.RecordBatch) -> tuple:
-    """The words of a batch of texts, a key for each word in its language, and each word's text."""
+    """The words of a batch of texts, a hash of each word in its language, each word's text, and each text's language."""
     words = split_words(batch.column("text"), _APART)
     langs = batch.column("lang").dictionary_encode()
     names = [int.from_bytes(blake2b(name.encode(), digest_size=8).digest()) for name in langs.dictionary.to_pylist()]
     owner = np.repeat(np.arange(len(batch)), words.counts)
     of_text = np.array(names, np.uint64)[langs.indices.to_numpy()]
-    return words, mix(word_hashes(words) ^ of_text[owner]) | np.uint64(1 << 63), owner
+    return words, mix(word_hashes(words) ^ of_text[owner]) | np.uint64(1 << 63), owner, of_text
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "text", SLICE_BYTES):
-        words, keys, owner = _read(batch)
-        found, at, times = np.unique(keys, return_index=True, return_counts=True)
+        _, hashes, owner, of_text = _read(batch)
+        found, at, times = np.unique(hashes, return_index=True, return_counts=True)
+        columns = found.view(np.int64), of_text[owner[at]].view(np.int64), times
+        yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["hash", "lang", "n"])
+
+
+def _spelt_words(batches: Iterator[pa.RecordBatch], sieve: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The words that are frequent enough for a phrase, and the names of their languages."""
+    for batch in text_slices(batches, "text", SLICE_BYTES):
+        words, hashes, owner, _ = _read(batch)
+        found, at = np.unique(hashes, return_index=True)
+        found, at = (x[_passes(sieve, found)] for x in (found, at))
         data = words.data.tobytes()
         spelt = [data[i:j] for i, j in zip(words.start[at].tolist(), words.end[at].tolist())]
         yield pa.RecordBatch.from_arrays(
-            [pa.array(found.view(np.int64)), batch.column("lang").take(pa.array(owner[at])),
-             pa.array(spelt, pa.binary()).cast(pa.string()), pa.array(times)],
-            ["hash", "lang", "word", "n"],
-        )
+            [pa.array(found.view(np.int64)), batch.column("lang").take(pa.array(owner[at])), pa.array(spelt, pa.binary()).cast(pa.string())],
+            ["hash", "name", "word"],
+        )
+
+
+def _passes(sieve: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Whether words may be frequent: all frequent ones are let through, and few others."""
+    slot = hashes & np.uint64((1 << SIEVE_BITS) - 1)
+    return sieve[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 1
 
 
 class Numbers:
@@ -91,13 +106,10 @@ class Numbers:
 def _frequent_runs(batches: Iterator[pa.RecordBatch], sieve: np.ndarray, numbers: Numbers) -> Iterator[pa.RecordBatch]:
     """All words in turn, by number or key, with one 0 wherever a piece ends or words stand that are too rare for a phrase."""
     for batch in text_slices(batches, "text", SLICE_BYTES):
-        words, keys, owner = _read(batch)
-        if not len(keys):
+        words, hashes, owner, _ = _read(batch)
+        if not len(hashes):
             continue
-        slot = keys & np.uint64((1 << SIEVE_BITS) - 1)
-        rare = sieve[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1) == 0
-        keys = numbers.of(keys)
-        keys[rare] = 0
+        keys = np.where(_passes(sieve, hashes), numbers.of(hashes), np.uint64(0))
         signs = np.append(0, np.cumsum(_BREAKS[words.data], dtype=np.int32))
         apart = (signs[words.start[1:]] > signs[words.end[:-1]]) | (owner[1:] != owner[:-1])
         keys = np.insert(keys, np.flatnonzero(apart) + 1, 0)
@@ -207,17 +219,18 @@ def _sorted_counts(table: pa.Table, least: int) -> pa.Table:
     )
 
 
-def _phrase_counts(docs: DataFrame, words: DataFrame, total: int, numbers: Numbers, least: int) -> DataFrame:
-    """``words`` and ``n`` of each phrase of two words or more that occurs ``least`` times or more."""
-    spark = docs.sparkSession
+def _sieve(words: DataFrame, least: int) -> np.ndarray:
+    """A table of fixed size with a bit set for each frequent word."""
     slot = f"hash & {(1 << SIEVE_BITS) - 1}"
     bits = words.where(F.col("n") >= least).groupBy(F.expr(f"shiftright({slot}, 6)").alias("at"))
     bits = bits.agg(F.bit_or(F.expr("shiftleft(1L, cast(hash & 63 as int))")).alias("bits")).toPandas()  # at most 2**20 rows
     sieve = np.zeros(1 << SIEVE_BITS - 6, np.uint64)
     sieve[bits["at"].to_numpy(np.int64)] = bits["bits"].to_numpy(np.int64).view(np.uint64)
-    sent = spark.sparkContext.broadcast((sieve, numbers))
-    runs = stored(docs.mapInArrow(lambda batches: _frequent_runs(batches, *sent.value), "words binary"))
+    return sieve
+
 
+def _phrase_counts(runs: DataFrame, words: DataFrame, total: int, least: int) -> DataFrame:
+    """``words`` and ``n`` of each phrase of two words or more that occurs ``least`` times or more."""
     counted, shorter = [], words.select(F.array("key").alias("words"), "n")
     common: list[np.ndarray] = []
     while len(common) < LONGEST - 1:
@@ -254,17 +267,18 @@ def collocations(docs: DataFrame, least: int = LEAST, covered: int = COVERED, li
     """
     limit_batches(docs.sparkSession)
     docs = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
-    words = docs.mapInArrow(_count_words, "hash long, lang string, word string, n long")
-    words = stored(words.groupBy("hash", "lang", "word").agg(F.sum("n").alias("n")))
+    words = stored(docs.mapInArrow(_count_words, "hash long, lang long, n long").groupBy("hash", "lang").agg(F.sum("n").alias("n")))
     total = words.agg(F.sum("n")).first()[0] or 0
     often = words.where(F.col("n") > total / NUMBERED).select("hash", "n").toPandas().sort_values(["n", "hash"], ascending=False)
     numbers = Numbers(often["hash"].to_numpy(np.int64).view(np.uint64))
     keys = F.pandas_udf(lambda hashes: pd.Series(numbers.of(hashes.to_numpy().view(np.uint64)).view(np.int64)), "long")
+    sent = docs.sparkSession.sparkContext.broadcast((_sieve(words, least), numbers))
+    runs = stored(docs.mapInArrow(lambda batches: _frequent_runs(batches, *sent.value), "words binary"))
     words = words.withColumn("key", keys("hash"))
-    phrases = _phrase_counts(docs, words, total, numbers, least)
+    phrases = _phrase_counts(runs, words, total, least)
     frequent = words.where(F.col("n") >= least)
     counts = stored(
-        phrases.select("words", "n", F.lit(None).cast("string").alias("lang"))
+        phrases.select("words", "n", F.lit(None).cast("long").alias("lang"))
         .union(frequent.select(F.array("key"), "n", "lang"))
     )
     right = counts.select(F.col("words").alias("rest"), F.col("n").alias("r"))
@@ -290,16 +304,19 @@ def collocations(docs: DataFrame, least: int = LEAST, covered: int = COVERED, li
     if listed is not None:  # phrases that tie for the last place stay until they are spelt out
         kept = kept.withColumn("place", F.rank().over(Window.partitionBy("lang").orderBy(*best_first))).where(F.col("place") <= listed)
     kept = stored(kept.select("words", "lang", "a", "l", "r", "score"))
+    parts = stored(kept.select("words", F.posexplode("words").alias("at", "key")).join(frequent.select("key", "hash"), "key"))
+    wanted = maybe_broadcast(parts.select("hash").distinct())
+    names = docs.mapInArrow(lambda batches: _spelt_words(batches, sent.value[0]), "hash long, name string, word string")
+    names = names.join(wanted, "hash").distinct()
     spelt = (
-        kept.select("words", F.posexplode("words").alias("at", "key"))
-        .join(frequent.select("key", "word"), "key")
-        .groupBy("words")
+        parts.join(names, "hash")
+        .groupBy("words", "name")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("at", "word")))["word"], " ").alias("phrase"))
     )
     sizes = maybe_broadcast(words.groupBy("lang").agg(F.sum("n").alias("n")))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(*best_first, "phrase"))
     ranked = kept.join(spelt, "words").join(sizes, "lang").withColumn("rank", rank.cast("long"))
-    ranked = ranked.select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    ranked = ranked.select(F.col("name").alias("lang"), "rank", "phrase", "a", "l", "r", "n", "score")
     return ranked if listed is None else ranked.where(F.col("rank") <= listed)
 
 
