@@ -8,9 +8,9 @@ The size of an equal part is the count of a phrase in the whole corpus.  A part
 with fewer pointers than a phrase must have is left unsorted, as no phrase in
 it can reach that count.
 
-Some words lead too many pointers for one task.  Phrases that begin with such a
-word are counted by sums over all tasks one word further, and their pointers
-are sent by two leading words, or by three if two are still too common.
+Some words lead too many pointers for one task.  Their pointers are sent by two
+leading words, or by three if two are still too common.  The common runs
+themselves are few, and are counted by sums over all texts.
 """
 
 from __future__ import annotations
@@ -38,8 +38,8 @@ LISTED = 2_000
 #: Pointers with the same leading words that go to one task.  The common leading words of a corpus of n words
 #: are fewer than n / POINTERS, and every task gets their list.
 POINTERS = 1 << 19
-#: Bytes of text that are read at a time.
-SLICE_BYTES = 1 << 20
+#: Bytes of text that are read at a time, and words whose pointers are dealt at a time.
+SLICE_BYTES, DEALT_WORDS = 1 << 20, 1 << 19
 #: A word that is at least one in so many gets a short number.  There are no more such words, and every task has them.
 NUMBERED = 1 << 20
 #: Bits, as a power of two, of the table that tells which words are frequent enough for a phrase.
@@ -61,7 +61,7 @@ def _read(batch: pa.RecordBatch) -> tuple:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, "text", SLICE_BYTES):
+    for batch in text_slices(batches, "text"):
         _, hashes, owner, of_text = _read(batch)
         found, at, times = np.unique(hashes, return_index=True, return_counts=True)
         columns = found.view(np.int64), of_text[owner[at]].view(np.int64), times
@@ -122,18 +122,31 @@ def _pointers(batches: Iterator[pa.RecordBatch], common: list[np.ndarray]) -> It
 
     ``common[i]`` has the sorted hashes of runs of i + 1 words that are too common to lead.
     """
-    for batch in batches:
-        for data in batch.column("words").to_pylist():
-            keys = np.frombuffer(data, np.uint64)
-            ahead = np.append(keys, np.zeros(LONGEST, np.uint64))
-            suffixes = np.stack([ahead[i : i + len(keys)] for i in range(LONGEST)])
-            for i in range(1, LONGEST):
-                suffixes[i][suffixes[i - 1] == 0] = 0
-            suffixes = suffixes[:, suffixes[1] != 0]
-            leading = np.ones(suffixes.shape[1], np.int8)
-            for depth, known in enumerate(common, 1):
-                leading += (leading == depth) & np.isin(_run_hash(suffixes[:depth]), known)
-            yield suffixes, leading
+    texts = (data for batch in batches for data in batch.column("words").to_pylist())
+    for some in _together(texts, 8 * DEALT_WORDS):
+        keys = np.frombuffer(some, np.uint64)
+        ahead = np.append(keys, np.zeros(LONGEST, np.uint64))
+        suffixes = np.stack([ahead[i : i + len(keys)] for i in range(LONGEST)])
+        for i in range(1, LONGEST):
+            suffixes[i][suffixes[i - 1] == 0] = 0
+        suffixes = suffixes[:, suffixes[1] != 0]
+        leading = np.ones(suffixes.shape[1], np.int8)
+        for depth, known in enumerate(common, 1):
+            leading += (leading == depth) & np.isin(_run_hash(suffixes[:depth]), known)
+        yield suffixes, leading
+
+
+def _together(texts: Iterator[bytes], size: int) -> Iterator[bytes]:
+    """Join byte strings until they have a size.  Each ends with eight zeros, so that nothing runs on."""
+    held, n = [], 0
+    for data in texts:
+        held += [data, bytes(8)]
+        n += len(data)
+        if n >= size:
+            yield b"".join(held)
+            held, n = [], 0
+    if held:
+        yield b"".join(held)
 
 
 def _run_hash(run: np.ndarray) -> np.ndarray:
@@ -141,13 +154,23 @@ def _run_hash(run: np.ndarray) -> np.ndarray:
     return reduce(lambda h, word: mix(h * _M + word), run, np.zeros(run.shape[1], np.uint64))
 
 
-def _longer_runs(batches: Iterator[pa.RecordBatch], common: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-    """The runs with one word more than the last list of common runs, and how often each occurs."""
+def _heavy_runs(batches: Iterator[pa.RecordBatch], common: list[np.ndarray], least: float) -> Iterator[pa.RecordBatch]:
+    """Hashes of the runs, one word longer than the last common ones, that occur ``least`` times or more among some pointers."""
     size = len(common) + 1
     for suffixes, leading in _pointers(batches, common):
         runs = suffixes[:size, (leading == size) & (suffixes[size - 1] != 0)]
-        _, at, times = np.unique(_run_hash(runs), return_index=True, return_counts=True)
-        yield _counted(runs[:, at], times)
+        found, times = np.unique(_run_hash(runs), return_counts=True)
+        heavy = times >= least
+        yield pa.RecordBatch.from_arrays([pa.array(found[heavy].view(np.int64)), pa.array(times[heavy])], ["run", "n"])
+
+
+def _common_runs(batches: Iterator[pa.RecordBatch], common: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """How often the common runs of two words or more occur, and the longest runs behind common ones."""
+    for suffixes, leading in _pointers(batches, common):
+        for size in range(2, LONGEST + 1):
+            runs = suffixes[:size, (leading > min(size, LONGEST - 1)) & (suffixes[size - 1] != 0)]
+            _, at, times = np.unique(_run_hash(runs), return_index=True, return_counts=True)
+            yield _counted(runs[:, at], times)
 
 
 def _counted(runs: np.ndarray, times: np.ndarray) -> pa.RecordBatch:
@@ -172,7 +195,7 @@ def _dealt(batches: Iterator[pa.RecordBatch], common: list[np.ndarray], tasks: i
     """Pointers packed by the task that their leading words name; it has a number for each count of leading words."""
     for suffixes, leading in _pointers(batches, common):
         for lead in range(1, LONGEST):
-            some = suffixes[:, (leading == lead) & (suffixes[lead] != 0)]
+            some = suffixes[:, (leading == lead) & (suffixes[max(lead, 2) - 1] != 0)]
             hashes = _run_hash(some[:lead]) >> np.uint64(32)
             order = np.argsort(hashes)  # equal words stand together and pack well
             some, task = some[:, order], (hashes[order] * np.uint64(tasks) >> np.uint64(32)).astype(np.int64)
@@ -186,8 +209,8 @@ def _dealt(batches: Iterator[pa.RecordBatch], common: list[np.ndarray], tasks: i
             )
 
 
-def equal_parts(suffixes: np.ndarray, lead: int, least: int) -> Iterator[tuple[np.ndarray, int]]:
-    """Runs of more than ``lead`` words that ``least`` suffixes or more begin with, and their number.
+def equal_parts(suffixes: np.ndarray, shortest: int, least: int) -> Iterator[tuple[np.ndarray, int]]:
+    """Runs of ``shortest`` words or more that ``least`` suffixes or more begin with, and their number.
 
     ``suffixes`` holds a suffix in each column; 0 ends it.
     """
@@ -200,7 +223,7 @@ def equal_parts(suffixes: np.ndarray, lead: int, least: int) -> Iterator[tuple[n
         parts.extend((pointers[side], depth) for side in (lower, higher) if np.count_nonzero(side) >= least)
         equal = pointers[~(lower | higher)]
         if pivot and len(equal) >= least:
-            if depth >= lead:
+            if depth + 1 >= shortest:
                 yield suffixes[: depth + 1, equal[0]], len(equal)
             if depth + 1 < len(suffixes):
                 parts.append((equal, depth + 1))
@@ -212,7 +235,7 @@ def _sorted_counts(table: pa.Table, least: int) -> pa.Table:
     suffixes = np.empty((LONGEST, sizes.sum()), np.uint64)
     for n, end, data in zip(sizes, np.cumsum(sizes), table.column("suffixes")):
         suffixes[:, end - n : end] = _unpack(data.as_py(), n)
-    found = list(equal_parts(suffixes, table.column("lead")[0].as_py(), least))
+    found = list(equal_parts(suffixes, max(table.column("lead")[0].as_py(), 2), least))
     return pa.table(
         {"words": pa.array([run.view(np.int64) for run, _ in found], pa.list_(pa.int64())),
          "n": pa.array([n for _, n in found], pa.int64())}
@@ -231,21 +254,26 @@ def _sieve(words: DataFrame, least: int) -> np.ndarray:
 
 def _phrase_counts(runs: DataFrame, words: DataFrame, total: int, least: int) -> DataFrame:
     """``words`` and ``n`` of each phrase of two words or more that occurs ``least`` times or more."""
-    counted, shorter = [], words.select(F.array("key").alias("words"), "n")
-    common: list[np.ndarray] = []
-    while len(common) < LONGEST - 1:
-        found = [r.words for r in shorter.where(F.col("n") > POINTERS).select("words").collect()]  # under total / POINTERS
+    # Both lists of a level that come back have fewer than 2 * total / POINTERS rows.
+    known = np.array([r.key for r in words.where(F.col("n") > POINTERS).select("key").collect()], np.int64)
+    common = [np.sort(_run_hash(known.view(np.uint64)[None]))] if len(known) else []
+    # What stays uncounted in each of so many pieces adds up to half the limit at most, so no common run is missed.
+    heavy = POINTERS / 2 / max(1, runs.count())
+    while common and len(common) < LONGEST - 1:
+        longer = runs.mapInArrow(lambda batches, c=tuple(common): _heavy_runs(batches, c, heavy), "run long, n long")
+        found = [r.run for r in longer.groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") > POINTERS / 2).collect()]
         if not found:
             break
-        common.append(np.sort(_run_hash(np.array(found, np.int64).view(np.uint64).T)))
-        longer = runs.mapInArrow(lambda batches, c=tuple(common): _longer_runs(batches, c), "words array<long>, n long")
-        shorter = stored(longer.groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
-        counted.append(shorter)
-    tasks = total // POINTERS + 1
-    dealt = runs.mapInArrow(lambda batches: _dealt(batches, common, tasks), "lead int, task long, n long, suffixes binary")
+        common.append(np.sort(np.array(found, np.int64).view(np.uint64)))
+    dealt = runs.mapInArrow(
+        lambda batches: _dealt(batches, common, total // POINTERS + 1), "lead int, task long, n long, suffixes binary"
+    )
     in_tasks = spread_groups(dealt, "lead", "task").groupBy("lead", "task")
-    counted.append(in_tasks.applyInArrow(lambda table: _sorted_counts(table, least), "words array<long>, n long"))
-    return stored(reduce(DataFrame.union, counted))
+    counted = in_tasks.applyInArrow(lambda table: _sorted_counts(table, least), "words array<long>, n long")
+    if len(common) > 1:
+        sums = runs.mapInArrow(lambda batches: _common_runs(batches, common), "words array<long>, n long")
+        counted = counted.union(sums.groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
+    return stored(counted)
 
 
 def collocations(docs: DataFrame, least: int = LEAST, covered: int = COVERED, listed: int | None = LISTED) -> DataFrame:

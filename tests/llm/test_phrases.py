@@ -71,5 +71,5 @@ def test_equal_parts():
     for i in range(1, 4):
         suffixes[i][suffixes[i - 1] == 0] = 0
     want = Counter(tuple(s[:n]) for s in suffixes.T.tolist() for n in range(2, 5) if s[n - 1])
-    got = {tuple(run.tolist()): n for run, n in phrases.equal_parts(suffixes, 1, 30)}
+    got = {tuple(run.tolist()): n for run, n in phrases.equal_parts(suffixes, 2, 30)}
     assert got == {run: n for run, n in want.items() if n >= 30}
