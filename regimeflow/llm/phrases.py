@@ -39,7 +39,7 @@ LISTED = 2_000
 #: are fewer than n / POINTERS, and every task gets their list.
 POINTERS = 1 << 19
 #: Bytes of text that are read at a time, and words whose pointers are dealt at a time.
-SLICE_BYTES, DEALT_WORDS = 1 << 20, 1 << 19
+SLICE_BYTES, DEALT_WORDS = 1 << 20, 1 << 18
 #: A word that is at least one in so many gets a short number.  There are no more such words, and every task has them.
 NUMBERED = 1 << 20
 #: Bits, as a power of two, of the table that tells which words are frequent enough for a phrase.
@@ -61,7 +61,7 @@ def _read(batch: pa.RecordBatch) -> tuple:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", SLICE_BYTES):
         _, hashes, owner, of_text = _read(batch)
         found, at, times = np.unique(hashes, return_index=True, return_counts=True)
         columns = found.view(np.int64), of_text[owner[at]].view(np.int64), times
@@ -126,10 +126,10 @@ def _pointers(batches: Iterator[pa.RecordBatch], common: list[np.ndarray]) -> It
     for some in _together(texts, 8 * DEALT_WORDS):
         keys = np.frombuffer(some, np.uint64)
         ahead = np.append(keys, np.zeros(LONGEST, np.uint64))
-        suffixes = np.stack([ahead[i : i + len(keys)] for i in range(LONGEST)])
+        at = np.flatnonzero((keys != 0) & (ahead[1 : len(keys) + 1] != 0))
+        suffixes = np.stack([ahead[at + i] for i in range(LONGEST)])
         for i in range(1, LONGEST):
             suffixes[i][suffixes[i - 1] == 0] = 0
-        suffixes = suffixes[:, suffixes[1] != 0]
         leading = np.ones(suffixes.shape[1], np.int8)
         for depth, known in enumerate(common, 1):
             leading += (leading == depth) & np.isin(_run_hash(suffixes[:depth]), known)
