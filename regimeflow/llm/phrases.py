@@ -20,7 +20,6 @@ from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -297,12 +296,12 @@ def collocations(docs: DataFrame, least: int = LEAST, covered: int = COVERED, li
     docs = docs.select(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("lang", F.lit("und")).alias("lang"))
     words = stored(docs.mapInArrow(_count_words, "hash long, lang long, n long").groupBy("hash", "lang").agg(F.sum("n").alias("n")))
     total = words.agg(F.sum("n")).first()[0] or 0
-    often = words.where(F.col("n") > total / NUMBERED).select("hash", "n").toPandas().sort_values(["n", "hash"], ascending=False)
-    numbers = Numbers(often["hash"].to_numpy(np.int64).view(np.uint64))
-    keys = F.pandas_udf(lambda hashes: pd.Series(numbers.of(hashes.to_numpy().view(np.uint64)).view(np.int64)), "long")
+    number = F.row_number().over(Window.orderBy(F.desc("n"), "hash")).cast("long")  # over fewer than NUMBERED rows
+    often = stored(words.where(F.col("n") > total / NUMBERED).select("hash", number.alias("number")))
+    numbers = Numbers(often.orderBy("number").toPandas()["hash"].to_numpy(np.int64).view(np.uint64))
     sent = docs.sparkSession.sparkContext.broadcast((_sieve(words, least), numbers))
     runs = stored(docs.mapInArrow(lambda batches: _frequent_runs(batches, *sent.value), "words binary"))
-    words = words.withColumn("key", keys("hash"))
+    words = stored(words.join(maybe_broadcast(often), "hash", "left").withColumn("key", F.coalesce("number", "hash")).drop("number"))
     phrases = _phrase_counts(runs, words, total, least)
     frequent = words.where(F.col("n") >= least)
     counts = stored(
