@@ -15,12 +15,13 @@ themselves are few, and are counted by sums over all texts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,7 +37,7 @@ COVERED = 80
 LISTED = 2_000
 #: Pointers with the same leading words that go to one task.  The common leading words of a corpus of n words
 #: are fewer than n / POINTERS, and every task gets their list.
-POINTERS = 1 << 19
+POINTERS = 1 << 18
 #: Bytes of text that are read at a time, and words whose pointers are dealt at a time.
 SLICE_BYTES, DEALT_WORDS = 1 << 20, 1 << 18
 #: A word that is at least one in so many gets a short number.  There are no more such words, and every task has them.
@@ -102,7 +103,7 @@ class Numbers:
         return np.where(self.keys[at] == keys, (self.order[at] + 1).astype(np.uint64), keys)
 
 
-def _frequent_runs(batches: Iterator[pa.RecordBatch], sieve: np.ndarray, numbers: Numbers) -> Iterator[pa.RecordBatch]:
+def _frequent_runs(batches: Iterator[pa.RecordBatch], sieve: np.ndarray, numbers: Numbers) -> Iterator[bytes]:
     """All words in turn, by number or key, with one 0 wherever a piece ends or words stand that are too rare for a phrase."""
     for batch in text_slices(batches, "text", SLICE_BYTES):
         words, hashes, owner, _ = _read(batch)
@@ -113,15 +114,14 @@ def _frequent_runs(batches: Iterator[pa.RecordBatch], sieve: np.ndarray, numbers
         apart = (signs[words.start[1:]] > signs[words.end[:-1]]) | (owner[1:] != owner[:-1])
         keys = np.insert(keys, np.flatnonzero(apart) + 1, 0)
         keys = keys[(keys != 0) | (np.append(1, keys[:-1]) != 0)]
-        yield pa.RecordBatch.from_arrays([pa.array([keys.tobytes()])], ["words"])
+        yield keys.tobytes()
 
 
-def _pointers(batches: Iterator[pa.RecordBatch], common: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def _pointers(texts: Iterator[bytes], common: list[np.ndarray]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The words that each pointer stands for, a row for each depth, and how many of them lead it to its task.
 
     ``common[i]`` has the sorted hashes of runs of i + 1 words that are too common to lead.
     """
-    texts = (data for batch in batches for data in batch.column("words").to_pylist())
     for some in _together(texts, 8 * DEALT_WORDS):
         keys = np.frombuffer(some, np.uint64)
         ahead = np.append(keys, np.zeros(LONGEST, np.uint64))
@@ -153,19 +153,19 @@ def _run_hash(run: np.ndarray) -> np.ndarray:
     return reduce(lambda h, word: mix(h * _M + word), run, np.zeros(run.shape[1], np.uint64))
 
 
-def _heavy_runs(batches: Iterator[pa.RecordBatch], common: list[np.ndarray], least: float) -> Iterator[pa.RecordBatch]:
-    """Hashes of the runs, one word longer than the last common ones, that occur ``least`` times or more among some pointers."""
+def _heavy_runs(texts: Iterator[bytes], common: list[np.ndarray], share: float) -> Iterator[pa.RecordBatch]:
+    """Hashes of the runs, one word longer than the last common ones, that have a share of the pointers dealt together."""
     size = len(common) + 1
-    for suffixes, leading in _pointers(batches, common):
+    for suffixes, leading in _pointers(texts, common):
         runs = suffixes[:size, (leading == size) & (suffixes[size - 1] != 0)]
         found, times = np.unique(_run_hash(runs), return_counts=True)
-        heavy = times >= least
+        heavy = times >= share * suffixes.shape[1]
         yield pa.RecordBatch.from_arrays([pa.array(found[heavy].view(np.int64)), pa.array(times[heavy])], ["run", "n"])
 
 
-def _common_runs(batches: Iterator[pa.RecordBatch], common: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+def _common_runs(texts: Iterator[bytes], common: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """How often the common runs of two words or more occur, and the longest runs behind common ones."""
-    for suffixes, leading in _pointers(batches, common):
+    for suffixes, leading in _pointers(texts, common):
         for size in range(2, LONGEST + 1):
             runs = suffixes[:size, (leading > min(size, LONGEST - 1)) & (suffixes[size - 1] != 0)]
             _, at, times = np.unique(_run_hash(runs), return_index=True, return_counts=True)
@@ -190,9 +190,9 @@ def _unpack(data: bytes, n: int) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view(np.uint64).reshape(LONGEST, n)
 
 
-def _dealt(batches: Iterator[pa.RecordBatch], common: list[np.ndarray], tasks: int) -> Iterator[pa.RecordBatch]:
+def _dealt(texts: Iterator[bytes], common: list[np.ndarray], tasks: int) -> Iterator[pa.RecordBatch]:
     """Pointers packed by the task that their leading words name; it has a number for each count of leading words."""
-    for suffixes, leading in _pointers(batches, common):
+    for suffixes, leading in _pointers(texts, common):
         for lead in range(1, LONGEST):
             some = suffixes[:, (leading == lead) & (suffixes[max(lead, 2) - 1] != 0)]
             hashes = _run_hash(some[:lead]) >> np.uint64(32)
@@ -251,26 +251,28 @@ def _sieve(words: DataFrame, least: int) -> np.ndarray:
     return sieve
 
 
-def _phrase_counts(runs: DataFrame, words: DataFrame, total: int, least: int) -> DataFrame:
+def _phrase_counts(docs: DataFrame, words: DataFrame, total: int, sent: Broadcast, least: int) -> DataFrame:
     """``words`` and ``n`` of each phrase of two words or more that occurs ``least`` times or more."""
+
+    def over_texts(work: Callable, schema: str, *told) -> DataFrame:
+        return docs.mapInArrow(lambda batches: work(_frequent_runs(batches, *sent.value), *told), schema)
+
     # Both lists of a level that come back have fewer than 2 * total / POINTERS rows.
     known = np.array([r.key for r in words.where(F.col("n") > POINTERS).select("key").collect()], np.int64)
     common = [np.sort(_run_hash(known.view(np.uint64)[None]))] if len(known) else []
-    # What stays uncounted in each of so many pieces adds up to half the limit at most, so no common run is missed.
-    heavy = POINTERS / 2 / max(1, runs.count())
+    # Uncounted shares add up to half the limit over all texts at most, so no common run is missed.
+    share = POINTERS / 2 / max(1, total)
     while common and len(common) < LONGEST - 1:
-        longer = runs.mapInArrow(lambda batches, c=tuple(common): _heavy_runs(batches, c, heavy), "run long, n long")
+        longer = over_texts(_heavy_runs, "run long, n long", tuple(common), share)
         found = [r.run for r in longer.groupBy("run").agg(F.sum("n").alias("n")).where(F.col("n") > POINTERS / 2).collect()]
         if not found:
             break
         common.append(np.sort(np.array(found, np.int64).view(np.uint64)))
-    dealt = runs.mapInArrow(
-        lambda batches: _dealt(batches, common, total // POINTERS + 1), "lead int, task long, n long, suffixes binary"
-    )
+    dealt = over_texts(_dealt, "lead int, task long, n long, suffixes binary", common, total // POINTERS + 1)
     in_tasks = spread_groups(dealt, "lead", "task").groupBy("lead", "task")
     counted = in_tasks.applyInArrow(lambda table: _sorted_counts(table, least), "words array<long>, n long")
     if len(common) > 1:
-        sums = runs.mapInArrow(lambda batches: _common_runs(batches, common), "words array<long>, n long")
+        sums = over_texts(_common_runs, "words array<long>, n long", common)
         counted = counted.union(sums.groupBy("words").agg(F.sum("n").alias("n")).where(F.col("n") >= least))
     return stored(counted)
 
@@ -300,9 +302,8 @@ def collocations(docs: DataFrame, least: int = LEAST, covered: int = COVERED, li
     often = stored(words.where(F.col("n") > total / NUMBERED).select("hash", number.alias("number")))
     numbers = Numbers(often.orderBy("number").toPandas()["hash"].to_numpy(np.int64).view(np.uint64))
     sent = docs.sparkSession.sparkContext.broadcast((_sieve(words, least), numbers))
-    runs = stored(docs.mapInArrow(lambda batches: _frequent_runs(batches, *sent.value), "words binary"))
     words = stored(words.join(maybe_broadcast(often), "hash", "left").withColumn("key", F.coalesce("number", "hash")).drop("number"))
-    phrases = _phrase_counts(runs, words, total, least)
+    phrases = _phrase_counts(docs, words, total, sent, least)
     frequent = words.where(F.col("n") >= least)
     counts = stored(
         phrases.select("words", "n", F.lit(None).cast("long").alias("lang"))
