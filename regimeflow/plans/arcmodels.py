@@ -12,7 +12,6 @@ prediction never depends on how the rows are partitioned.
 
 from __future__ import annotations
 
-import hashlib
 import json
 
 import numpy as np
@@ -28,8 +27,8 @@ from regimeflow.plans import live
 from regimeflow.plans import modeling as MD
 from regimeflow.plans.features import CUTOFF
 from regimeflow.plans.regimes import fit_regime_params, regimes_of
-from regimeflow.session import checkpoint_dir, cut_lineage
-from regimeflow.sources.models import latest_version, new_version
+from regimeflow.session import cut_lineage
+from regimeflow.sources.models import default_model_dir, latest_version, new_version
 
 NET_TARGETS = ("peak_level", "t_up", "t_half", "delta_peak")
 QUANTILES = (0.1, 0.5, 0.9)
@@ -56,17 +55,6 @@ def _qname(q: float) -> str:
     return f"delta_peak_q{round(q * 100)}"
 
 
-# Layout of the stored model tables; part of the default folder name, so a
-# newer layout never reads models stored under an older one.
-MODEL_FORMAT = 4
-
-
-def default_model_dir(spark: SparkSession, data_dir: str, cutoff: str) -> str:
-    """Model folder under the shared checkpoint folder, one per input folder, cut-off and layout."""
-    key = hashlib.sha1(f"{data_dir}|{cutoff}|{MODEL_FORMAT}".encode()).hexdigest()[:16]
-    return f"{checkpoint_dir(spark)}/regimeflow-models/{key}"
-
-
 def _cut(cutoff):
     return F.lit(cutoff).cast("date")
 
@@ -451,7 +439,7 @@ def score_trees(df: DataFrame, trees: dict, feats, key_cols) -> DataFrame:
 
 def _arc_inputs(spark, data_dir, cutoff, reg=None):
     """(training-mode arcs, their rows up to the cut-off, zero-filled scoring arcs)."""
-    arcs, score = MD.arc_tables(spark, data_dir, reg)
+    arcs, score = MD.arc_tables(spark, data_dir, reg, cutoff)
     return arcs, arcs.where(F.col("transition_date") <= _cut(cutoff)), score
 
 
@@ -506,7 +494,7 @@ def fit_arc_regressors(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
     return oof.select("topic", "transition_date", "target", "kind", "prediction").unionByName(test)
 
 
-def fit_quantile_boosting(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
+def fit_quantile_boosting(spark: SparkSession, data_dir: str, cutoff: str = MD.SPIKE_CUTOFF,
                           model_dir: str | None = None) -> DataFrame:
     """10th, 50th and 90th percentile forecasts of delta_peak for every arc event from tuned quantile trees."""
     model_dir = model_dir or default_model_dir(spark, data_dir, cutoff)
@@ -559,7 +547,7 @@ def predict_arcs(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, model
     """Forecasts of the stored networks and quantile trees for every arc event (zero-filled rows)."""
     model_dir = model_dir or default_model_dir(spark, data_dir, cutoff)
     if _have_base_models(spark, model_dir):
-        score = MD.arc_tables(spark, data_dir)[1]
+        score = MD.arc_tables(spark, data_dir, cutoff=cutoff)[1]
     else:
         _, score, _, _ = fit_base_models(spark, data_dir, cutoff, model_dir)
     nets, trees, tf = load_base_models(spark, model_dir)
@@ -571,7 +559,7 @@ def _stack_frame(base: DataFrame, preds: DataFrame, base_feats) -> DataFrame:
         preds, ["topic", "transition_date"])
 
 
-def fit_stack(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, model_dir: str | None = None,
+def fit_stack(spark: SparkSession, data_dir: str, cutoff: str = MD.SPIKE_CUTOFF, model_dir: str | None = None,
               reg: DataFrame | None = None) -> DataFrame:
     """Second-level networks for delta_peak and peak level on base features and held-out base forecasts.
 
@@ -659,7 +647,9 @@ def live_forecast(spark: SparkSession, data_dir: str, as_of=None, cutoff: str =
     if latest_version(spark, f"{model_dir}/next_regime", "/meta") is None:
         MD.next_regime_classifier(spark, data_dir, cutoff=cutoff, model_dir=model_dir, reg=upto)
     panic = MD.stored_panic_prob(spark, latest, model_dir).select("topic", "panic_prob")
-    starts = live.start_levels(upto, MD.early_spike_classifier(spark, data_dir, cutoff, reg=upto))
+    if latest_version(spark, f"{model_dir}/early_spike", "/meta") is None:
+        MD.early_spike_classifier(spark, data_dir, cutoff, model_dir, upto)
+    starts = live.start_levels(upto, MD.stored_early_spike_prob(spark, upto, model_dir))
     stack_path = f"{model_dir}/stack"
     if latest_version(spark, stack_path) is None:
         # Fitting the stack fits and stores the base models as well.

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from regimeflow.operators import events as E
 from regimeflow.plans.daily import guarded_corr
 from regimeflow.plans.events import asof_features
-from regimeflow.plans.features import CUTOFF, FEATURE_TABLE_COLUMNS, MODEL_DROPPED
-from regimeflow.plans.regimes import regime_table
+from regimeflow.plans.features import CUTOFF, FEATURE_TABLE_COLUMNS, MODEL_DROPPED, feature_table
+from regimeflow.plans.regimes import fit_regime_params, regime_table, regimes_of
 from regimeflow.session import cut_lineage
-from regimeflow.sources.models import load_model, save_model
+from regimeflow.sources.models import default_model_dir, load_model, save_model
 
 # Random forest settings of the original study.
 FOREST = {"numTrees": 400, "maxDepth": 7, "seed": 42}
@@ -31,6 +31,10 @@ ARC_OUTPUTS = ("peak_level", "start_level", "t_up", "t_half", "t_half_censored",
 ARC_IDS = ("topic", "transition_date", "asof_date")
 
 
+#: Spike models learn from transitions up to this day and are tested on later ones; the article history ends in 2024.
+SPIKE_CUTOFF = "2022-06-30"
+
+
 def _fit_forest(train: DataFrame, features_col: str, label: str):
     """Random forest, or the constant class when training saw one class only.
 
@@ -59,9 +63,12 @@ def next_regime_classifier(spark: SparkSession, data_dir: str, cutoff: str = CUT
     """Probability that tomorrow's row is in the panic regime, for every row.
 
     Trained on rows up to the cut-off with a next-row label, pooled over
-    topics.  The fitted forest is stored with its feature order when
-    ``model_dir`` is given.  ``reg`` takes a regime table that is at hand.
+    topics.  The fitted forest is stored with its feature order in ``model_dir``.
+    ``reg`` takes a regime table that is at hand; without one, models go to the
+    default folder if no other is given.
     """
+    if reg is None:
+        model_dir = model_dir or default_model_dir(spark, data_dir, cutoff)
     reg = regime_table(spark, data_dir) if reg is None else reg
     w = Window.partitionBy("topic").orderBy("date")
     rows = reg.withColumn("regime_next", F.lead("regime", 1).over(w))
@@ -139,7 +146,7 @@ def _early_spike_data(reg: DataFrame) -> tuple[DataFrame, DataFrame]:
     return cut_lineage(data.withColumn("_x", array_to_vector("returns"))), labels
 
 
-def early_spike_classifier(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF,
+def early_spike_classifier(spark: SparkSession, data_dir: str, cutoff: str = SPIKE_CUTOFF,
                            model_dir: str | None = None, reg: DataFrame | None = None,
                            past: DataFrame | None = None) -> DataFrame:
     """Probability that a transition spikes early, from its 30 preceding returns.
@@ -147,22 +154,34 @@ def early_spike_classifier(spark: SparkSession, data_dir: str, cutoff: str = CUT
     Trained on labelled events up to the cut-off, pooled over topics.  Every
     transition with look-back history is scored; the others get 0.5.  ``reg``
     takes a regime table that is at hand, ``past`` another one to learn from.
+    The model is stored in ``model_dir``; without that and ``reg``, in the default folder.
     """
-    reg = regime_table(spark, data_dir) if reg is None else reg
-    data, labels = _early_spike_data(reg)
-    all_tr = reg.withColumn("_tr", E.transitions_flag()).where("_tr").select(
-        "topic", F.col("date").alias("transition_date"))
-    train = (data if past is None else _early_spike_data(past)[0]).where(F.col("early_spike").isNotNull() & (F.col("transition_date") <= F.lit(cutoff).cast("date")))
-    train = train.withColumn("early_spike", F.col("early_spike").cast("double"))
-    model, constant = _fit_forest(train, "_x", "early_spike")
-    if model is not None and model_dir:
-        save_model(spark, model, f"{model_dir}/early_spike", [f"ret_{i}" for i in range(30)], {"cutoff": cutoff})
+    if reg is None:
+        model_dir = model_dir or default_model_dir(spark, data_dir, cutoff)
+        reg = regime_table(spark, data_dir)
+    data = _early_spike_data(reg)
+    train = (data if past is None else _early_spike_data(past))[0]
+    train = train.where(F.col("early_spike").isNotNull() & (F.col("transition_date") <= F.lit(cutoff).cast("date")))
+    model, constant = _fit_forest(train.withColumn("early_spike", F.col("early_spike").cast("double")), "_x", "early_spike")
+    if model_dir:
+        save_model(spark, model, f"{model_dir}/early_spike", [f"ret_{i}" for i in range(30)], {"cutoff": cutoff, "constant": constant})
+    return _early_spike_scores(reg, *data, model, constant)
+
+
+def _early_spike_scores(reg: DataFrame, data: DataFrame, labels: DataFrame, model, constant) -> DataFrame:
+    transitions = reg.withColumn("_tr", E.transitions_flag()).where("_tr").select("topic", F.col("date").alias("transition_date"))
     scored = _score(model, constant, data, "_x", "early_spike_prob").select("topic", "transition_date", "early_spike_prob")
-    out = all_tr.join(scored, ["topic", "transition_date"], "left").join(labels, ["topic", "transition_date"], "left")
+    out = transitions.join(scored, ["topic", "transition_date"], "left").join(labels, ["topic", "transition_date"], "left")
     return out.select("topic", "transition_date", F.col("early_spike").cast("int"),
                       F.coalesce("early_spike_prob", F.lit(0.5)).alias("early_spike_prob"))
 
 
+def stored_early_spike_prob(spark: SparkSession, reg: DataFrame, model_dir: str) -> DataFrame:
+    """The transitions of ``reg`` scored by the model that ``early_spike_classifier`` stored in ``model_dir``."""
+    model, meta = load_model(spark, f"{model_dir}/early_spike")
+    return _early_spike_scores(reg, *_early_spike_data(reg), model, meta.get("constant"))
+
+
 def arc_table_from(reg: DataFrame, spike_probs: DataFrame, mode: str = "train") -> DataFrame:
     """One row per transition: arc outputs, as-of features, look-back statistics and spike probability."""
     ev = E.event_windows(reg)
@@ -185,10 +204,17 @@ def arc_mode(t: DataFrame, mode: str) -> DataFrame:
     return t.na.fill(0, subset=[c for c in feats if c != "t_half_censored"])
 
 
-def arc_tables(spark: SparkSession, data_dir: str, reg: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Both arc tables (train, score) from one checkpointed build."""
-    reg = regime_table(spark, data_dir) if reg is None else reg
-    probs = early_spike_classifier(spark, data_dir, reg=reg)
+def arc_tables(spark: SparkSession, data_dir: str, reg: DataFrame | None = None,
+               cutoff: str = SPIKE_CUTOFF) -> tuple[DataFrame, DataFrame]:
+    """Both arc tables (train, score) from one checkpointed build.
+
+    The regime parameters and the early-spike model behind them learn from rows up
+    to ``cutoff`` only, unless ``reg`` brings the regimes.
+    """
+    if reg is None:
+        features = cut_lineage(feature_table(spark, data_dir))
+        reg = regimes_of(features, params=cut_lineage(fit_regime_params(features, cutoff=cutoff)))
+    probs = early_spike_classifier(spark, data_dir, cutoff, reg=reg)
     raw = cut_lineage(arc_table_from(reg, probs, mode="raw"))
     return arc_mode(raw, "train"), arc_mode(raw, "score")
 

@@ -1,6 +1,6 @@
 """Hold-out tests use models of the past only."""
 
-import shutil
+import os
 
 from pyspark.sql import functions as F
 
@@ -12,7 +12,9 @@ def test_panic_forecast_is_frozen_at_the_cutoff(spark, sf001, tmp_path):
     whole = {(r.topic, r.date): r for r in backtests.backtest_panic_forecast(spark, sf001, model_dir=models).collect()}
     assert whole and all(str(day) > backtests.CUTOFF for _, day in whole)
     shorter = tmp_path / "shorter"
-    shutil.copytree(sf001, shorter, ignore=shutil.ignore_patterns("quotes.parquet"))
+    shorter.mkdir()
+    for table in ("landed_articles", "model_scores", "fetch_plan"):
+        os.symlink(f"{sf001}/{table}.parquet", shorter / f"{table}.parquet")
     spark.read.parquet(f"{sf001}/quotes.parquet").where(F.col("date") <= "2024-01-31").write.parquet(str(shorter / "quotes.parquet"))
     for model_dir in (models, str(tmp_path / "fitted again")):
         rows = backtests.backtest_panic_forecast(spark, str(shorter), model_dir=model_dir).collect()

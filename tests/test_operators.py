@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import os
 
 import numpy as np
 import pandas as pd
@@ -244,3 +245,21 @@ def test_spread_groups_keeps_its_partition_count_and_groups(spark):
 
     got = spread.groupBy("k").applyInPandas(total, "k string, n long, s double").collect()
     assert {r["k"]: (r["n"], r["s"]) for r in got} == {"a": (500, float(sum(range(500)))), "b": (1, 1.0), "c": (2, 2.0)}
+
+
+def test_chi_square_tail(spark):
+    """Table values of the upper tail, for odd and even degrees of freedom."""
+    from regimeflow.operators.timeseries import chi2_sf
+
+    known = {(3.841459, 1): 0.05, (5.991465, 2): 0.05, (11.344867, 3): 0.01, (18.307038, 10): 0.05, (24.724970, 11): 0.01, (0.0, 5): 1.0}
+    for (q, dof), tail in known.items():
+        got = spark.createDataFrame([(q,), (None,)], "q double").select(chi2_sf(F.col("q"), dof).alias("p")).collect()
+        assert abs(got[0].p - tail) < 1e-6 and got[1].p is None
+
+
+def test_articles_without_an_integer_date_are_set_aside(spark, data_root, tmp_path):
+    from regimeflow.plans.ingest import run_collect_company_news
+
+    run_collect_company_news(spark, os.path.join(data_root, "sf0.01"), str(tmp_path))
+    kept, undated = (spark.read.parquet(f"{tmp_path}/{t}").select("payload_id", "position") for t in ("company_news", "undated_articles"))
+    assert undated.count() > 0 and kept.join(undated, ["payload_id", "position"]).isEmpty()

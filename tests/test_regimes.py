@@ -1,6 +1,6 @@
 """Regimes under frozen parameters."""
 
-import shutil
+import os
 
 import numpy as np
 import pandas as pd
@@ -21,7 +21,9 @@ def test_later_quotes_change_no_earlier_regime(spark, sf001, tmp_path):
     params.write.parquet(str(tmp_path / "params"))
     params = spark.read.parquet(str(tmp_path / "params"))
     early = tmp_path / "early"
-    shutil.copytree(sf001, early, ignore=shutil.ignore_patterns("quotes.parquet"))
+    early.mkdir()
+    for table in ("landed_articles", "model_scores", "fetch_plan"):
+        os.symlink(f"{sf001}/{table}.parquet", early / f"{table}.parquet")
     spark.read.parquet(f"{sf001}/quotes.parquet").where(F.col("date") <= "2022-06-30").write.parquet(str(early / "quotes.parquet"))
     whole = {(r.topic, r.date): r for r in regimes.filter_regime_probabilities(spark, sf001, params=params).collect()}
     cut = regimes.filter_regime_probabilities(spark, str(early), params=params).collect()
