@@ -39,7 +39,7 @@ LISTED = 2_000
 #: are fewer than n / POINTERS, and every task gets their list.
 POINTERS = 1 << 18
 #: Bytes of text that are read at a time, and words whose pointers are dealt at a time.
-SLICE_BYTES, DEALT_WORDS = 1 << 20, 1 << 18
+SLICE_BYTES, DEALT_WORDS = 2 << 20, 1 << 19
 #: A word that is at least one in so many gets a short number.  There are no more such words, and every task has them.
 NUMBERED = 1 << 20
 #: Bits, as a power of two, of the table that tells which words are frequent enough for a phrase.
