@@ -30,7 +30,10 @@ def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, multiLine=True, escape='"')
 
 
-def write_csv_table(df: DataFrame, path: str) -> None:
-    """Write ``df`` to a new folder of such CSV files; missing values become empty fields."""
-    df.write.csv(path, mode="error", header=True, escape='"', emptyValue="",
+def write_csv_table(df: DataFrame, path: str, columns=None) -> None:
+    """Write ``df``, or its ``columns`` in that order, to a new folder of such CSV files.
+
+    Missing values become empty fields.
+    """
+    df.select(*(columns or df.columns)).write.csv(path, mode="error", header=True, escape='"', emptyValue="",
                  ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
