@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from regimeflow.operators.scans import long_ewm
+
 
 def series_window(keys, order: str = "date") -> Window:
     return Window.partitionBy(*keys).orderBy(order)
@@ -43,7 +45,8 @@ def ewm_stats(df: DataFrame, x: str, keys, span: int, prefix: str, order: str =
     return ewm_columns(df, keys, {x: prefix}, span, order)
 
 
-def ewm_columns(df: DataFrame, keys, columns: dict, span: int, order: str = "date") -> DataFrame:
+def ewm_columns(df: DataFrame, keys, columns: dict, span: int, order: str = "date",
+                block: Column | None = None) -> DataFrame:
     """EWM mean, std and z-score of several columns per key group, in one ``applyInPandas``.
 
     Row i steps back has weight r^i, r = 1 - 2/(span+1) (adjusted form);
@@ -52,6 +55,9 @@ def ewm_columns(df: DataFrame, keys, columns: dict, span: int, order: str = "dat
     key's series (one row per day) is one group, sorted by ``order``; its
     size is bounded by the calendar, not by the article volume.  ``columns``
     maps each input column to the prefix of its three outputs.
+
+    Series with many rows a day take a ``block``, a column that never falls along
+    ``order``: each block then is a group of its own, with the same result.
     """
     keys = list(keys)
     extra = [T.StructField(f"{p}_{k}", T.DoubleType()) for p in columns.values() for k in ("mean", "std")]
@@ -66,7 +72,10 @@ def ewm_columns(df: DataFrame, keys, columns: dict, span: int, order: str = "dat
             pdf[f"{p}_std"] = np.sqrt(e.var(bias=False).clip(lower=0.0))
         return pdf[names]
 
-    out = df.groupBy(*keys).applyInPandas(run, schema)
+    if block is None:
+        out = df.groupBy(*keys).applyInPandas(run, schema)
+    else:
+        out = long_ewm(df, keys, columns, span, order, block)
     for col, p in columns.items():
         mean, std = f"{p}_mean", f"{p}_std"
         out = out.withColumns({mean: F.nanvl(F.col(mean), F.lit(None)), std: F.nanvl(F.col(std), F.lit(None))})

@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regimeflow.operators import windows as W
+from regimeflow.operators.asof import BLOCK_DAYS
 from regimeflow.operators.densify import densify_daily as every_day
 from regimeflow.plans.daily import DAILY_COLUMNS, NEWS_TO_DAILY_SQL, news_to_daily
 from regimeflow.session import cut_lineage
+from regimeflow.sources.prices import LOAD_DAILY_PRICES_SQL, daily_closes
+from regimeflow.sources.tables import read_table
 
 # Parameters of the original study.
 DEAD_BAND = 9.0          # level moves smaller than this are flattened
@@ -193,3 +196,27 @@ WINDOW w AS (PARTITION BY topic ORDER BY date ROWS UNBOUNDED PRECEDING)
 def densify_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature table with a row for every calendar day; days without news carry the last known values."""
     return every_day(feature_table(spark, data_dir))
+
+
+PRICE_EWM_SQL = f"""
+WITH p AS (SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY date) AS pos FROM ({LOAD_DAILY_PRICES_SQL})),
+e AS (
+  SELECT a.symbol, a.date, a.close, sum(pow({_R}, a.pos - b.pos)) AS w, sum(pow({_R}, 2 * (a.pos - b.pos))) AS w2,
+         sum(pow({_R}, a.pos - b.pos) * b.close) / sum(pow({_R}, a.pos - b.pos)) AS ewm_mean,
+         sum(pow({_R}, a.pos - b.pos) * (b.close - a.close)) AS wx,
+         sum(pow({_R}, a.pos - b.pos) * (b.close - a.close) * (b.close - a.close)) AS wxx
+  FROM p a JOIN p b ON a.symbol = b.symbol AND b.pos <= a.pos
+  GROUP BY a.symbol, a.date, a.close
+),
+s AS (SELECT *, CASE WHEN w * w - w2 > 1e-12 THEN sqrt(greatest((w * wxx - wx * wx) / (w * w - w2), 0)) END AS ewm_std FROM e)
+SELECT symbol, date, close, ewm_mean, ewm_std, CASE WHEN ewm_std > 0 THEN (close - ewm_mean) / ewm_std END AS ewm_zscore FROM s
+"""
+
+
+def price_ewm(spark: SparkSession, data_dir: str, span: int = EWM_SPAN, block_days: int = BLOCK_DAYS) -> DataFrame:
+    """Exponentially weighted mean, std and z-score of every symbol's closes over its whole history.
+
+    A series is worked on in blocks of ``block_days``, so its length is no limit.
+    """
+    closes = daily_closes(read_table(spark, data_dir, "quotes"))
+    return W.ewm_columns(closes, ["symbol"], {"close": "ewm"}, span, block=F.floor(F.unix_date("date") / block_days))

@@ -6,12 +6,13 @@ import json
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from regimeflow.models.markov import fit_ms_regression, hamilton_filter, split_state
 from regimeflow.operators import regimes as R
+from regimeflow.operators.scans import carried_probs, join_transfers, log_transfer, scan_blocks
 from regimeflow.plans.features import CUTOFF, feature_table
 from regimeflow.session import cut_lineage, spread_groups
 
@@ -79,42 +80,42 @@ def fit_regime_params(features: DataFrame, k: int = 2, response: str = FIT_RESPO
     return rows.groupBy("topic").applyInPandas(_fit_group(k, response, list(regressors)), PARAM_SCHEMA)
 
 
-def _filter_group(response: str, regressors, out_schema: T.StructType):
-    cols = [f.name for f in out_schema.fields]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        first = pdf.iloc[0]
-        if first["intercepts"] is None or first["transition"] is None:
-            return pd.DataFrame(columns=cols)
-        ok = pdf[[response, *regressors]].notna().all(axis=1)
-        d = pdf[ok].copy()
-        if d.empty:
-            return pd.DataFrame(columns=cols)
-        intercepts = np.asarray(first["intercepts"], float)
-        slopes = np.asarray([np.asarray(s, float) for s in first["slopes"]])
-        coef = np.column_stack([intercepts, slopes])
-        P = np.asarray([np.asarray(r, float) for r in first["transition"]])
-        X = np.column_stack([np.ones(len(d)), d[list(regressors)].to_numpy(float)])
-        filt, _, _ = hamilton_filter(d[response].to_numpy(float), X, coef, float(first["sigma"]), P)
-        d["state_probs"] = list(filt)
-        return d[cols]
-    return run
+def _model_inputs(pdf: pd.DataFrame, response: str, regressors) -> tuple:
+    """Response, design matrix, coefficients, sigma and transition matrix of one topic's rows."""
+    first = pdf.iloc[0]
+    slopes = np.asarray([np.asarray(s, float) for s in first["slopes"]])
+    coef = np.column_stack([np.asarray(first["intercepts"], float), slopes])
+    P = np.asarray([np.asarray(r, float) for r in first["transition"]])
+    X = np.column_stack([np.ones(len(pdf)), pdf[list(regressors)].to_numpy(float)])
+    return pdf[response].to_numpy(float), X, coef, float(first["sigma"]), P
 
 
 def filter_states(features: DataFrame, params: DataFrame, response: str = FILTER_RESPONSE,
-                  regressors=REGRESSORS) -> DataFrame:
+                  regressors=REGRESSORS, block: Column | None = None) -> DataFrame:
     """Causal (filtered) probability of every state on every feature row, as the array ``state_probs``.
 
     Parameters are frozen: each row's probability uses only that row and
     earlier ones.  The parameter table (one row per topic) is joined onto the
     series, then each topic's series is filtered in one ``applyInPandas``
-    group.  Rows whose response or regressors are NULL are left out.
+    group.  Rows whose response or regressors are NULL are left out.  Series with
+    many rows a day take a ``block``, a column that never falls with the date:
+    each block then is a group of its own, with the same result.
     """
     out_schema = T.StructType([*features.schema.fields, T.StructField("state_probs", T.ArrayType(T.DoubleType()))])
-    p = params.select("topic", "sigma", "intercepts", "slopes", "transition")
-    joined = features.join(p, "topic")
-    return joined.groupBy("topic").applyInPandas(_filter_group(response, list(regressors), out_schema), out_schema)
+    p = params.select("topic", "sigma", "intercepts", "slopes", "transition").na.drop()
+    joined = features.join(p, "topic").na.drop(subset=[response, *regressors])
+
+    def run(pdf: pd.DataFrame, transfer: np.ndarray | None = None) -> pd.DataFrame:
+        pdf = pdf.sort_values("date", kind="mergesort")
+        inputs = _model_inputs(pdf, response, regressors)
+        start = None if transfer is None else carried_probs(transfer, inputs[-1])
+        return pdf.assign(state_probs=list(hamilton_filter(*inputs, start=start)[0]))[out_schema.names]
+
+    if block is None:
+        # The group's function has one argument, as Spark passes the key to a second one.
+        return joined.groupBy("topic").applyInPandas(lambda pdf: run(pdf), out_schema)
+    return scan_blocks(joined, ["topic"], "date", block, lambda pdf: log_transfer(*_model_inputs(pdf, response, regressors)),
+                       join_transfers, run, out_schema)
 
 
 def filter_regimes(features: DataFrame, params: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
