@@ -42,6 +42,9 @@ BOOST_GRID = [{"n_estimators": n, "depth": d, "lr": lr, "min_leaf": 5}
 BOOST_SPLITS = 5
 NET_SEED = 38
 NET_MAX_ITER = 300
+NETS_AT_ONCE = 1000           # networks that train in the same passes
+HALVING = 2                   # one setting in two goes on to the next stage, with twice the iterations
+STAGE_MIN_ITER = 30           # with fewer, errors say more about the start than about the setting
 # Second-level networks: (hidden sizes, L2 penalty, seed) per stacked target.
 STACK_NETS = {"stack_delta_peak": ((25, 29), 0.7, 38), "stack_peak_level": ((13, 21), 0.1, 42)}
 STACK_LR = 0.01
@@ -176,13 +179,49 @@ def _report(errors: dict, configs: list, names: list) -> tuple[list[tuple], dict
     return rows, chosen
 
 
+def _train_settings(data: DataFrame, bundle: dict, settings, trainsets, max_iter: int) -> tuple[dict, dict]:
+    """Train a network per (target number, config_id) and training set; their fold errors and the networks.
+
+    At most ``NETS_AT_ONCE`` train in the same passes, so that what is sent to the tasks doesn't grow with the grid.
+    """
+    grid, knots, yscale, n_in = bundle["grid"], bundle["knots"], bundle["yscale"], len(bundle["features"])
+    specs = [N.NetSpec(target=t, trainset=s, hidden=tuple(grid[cid]["hidden"]), alpha=grid[cid]["alpha"],
+                       lr=grid[cid]["lr"], seed=NET_SEED, tag={"config": cid})
+             for t, cid in settings for s in trainsets]
+    errors, nets = {}, {}
+    for first in range(0, len(specs), NETS_AT_ONCE):
+        part = specs[first:first + NETS_AT_ONCE]
+        weights = N.train_networks(data, part, n_in, max_iter=max_iter)
+        sums = _net_fold_errors(data, part, weights, n_in, knots, yscale)
+        for k, (s, w) in enumerate(zip(part, weights)):
+            name, cid = NET_TARGETS[s.target], s.tag["config"]
+            nets[(name, cid, s.trainset)] = (s.hidden, w)
+            if s.trainset < bundle["n_splits"]:
+                errors.setdefault((name, cid), []).append((sums[2 * k], sums[2 * k + 1]))
+    return errors, nets
+
+
+def _best_settings(errors: dict, grid, settings) -> list[tuple[int, int]]:
+    """The better half of each target's settings, rounded up."""
+    cv_mae = {(name, cid): v for name, cid, _, v, _ in _report(errors, grid, list(NET_TARGETS))[0] if v is not None}
+    kept = []
+    for t, name in enumerate(NET_TARGETS):
+        mine = sorted((cv_mae.get((name, cid), np.inf), cid) for target, cid in settings if target == t)
+        kept += [(t, cid) for _, cid in mine[:-(-len(mine) // HALVING)]]
+    return kept
+
+
 def tune_networks(train: DataFrame, cutoff: str, n_splits: int = MD.N_SPLITS, grid=NET_GRID,
-                  max_iter: int = NET_MAX_ITER):
+                  max_iter: int = NET_MAX_ITER, stages: int = 1):
     """Grid search of the arc networks on walk-forward folds, all settings trained together.
 
     Returns a bundle: feature list, scaling statistics, target knots, the
     tuning report, the chosen setting per target, and the networks of every
     (target, setting, fold) with the full training set as fold ``n_splits``.
+
+    A large grid takes several ``stages`` (successive halving): each but the last
+    trains for half of the next one's iterations, but at least ``STAGE_MIN_ITER``,
+    and lets only the better half of each target's settings go on.  Those that stop early have no error in the report.
     """
     feats = MD.arc_feature_columns(train)
     means, stds = _stats(train, feats)
@@ -194,18 +233,13 @@ def tune_networks(train: DataFrame, cutoff: str, n_splits: int = MD.N_SPLITS, gr
         bundle["report"], bundle["chosen"] = _report({}, grid, list(NET_TARGETS))
         return bundle
     data, n = _cached(_net_rows(train, feats, means, stds, knots, yscale, n_splits))
-    specs = [N.NetSpec(target=t, trainset=s, hidden=tuple(c["hidden"]), alpha=c["alpha"], lr=c["lr"],
-                       seed=NET_SEED, tag={"config": cid})
-             for t in range(len(NET_TARGETS)) for cid, c in enumerate(grid) for s in range(n_splits + 1)]
-    weights = N.train_networks(data, specs, len(feats), max_iter=max_iter)
-    sums = _net_fold_errors(data, specs, weights, len(feats), knots, yscale)
-    errors = {}
-    for k, s in enumerate(specs):
-        if s.trainset < n_splits:
-            errors.setdefault((NET_TARGETS[s.target], s.tag["config"]), []).append((sums[2 * k], sums[2 * k + 1]))
+    settings = [(t, cid) for t in range(len(NET_TARGETS)) for cid in range(len(grid))]
+    for stage in range(stages - 1, 0, -1):
+        errors, _ = _train_settings(data, bundle, settings, range(n_splits),
+                                    min(max_iter, max(STAGE_MIN_ITER, max_iter // HALVING**stage)))
+        settings = _best_settings(errors, grid, settings)
+    errors, bundle["nets"] = _train_settings(data, bundle, settings, range(n_splits + 1), max_iter)
     bundle["report"], bundle["chosen"] = _report(errors, grid, list(NET_TARGETS))
-    bundle["nets"] = {(NET_TARGETS[s.target], s.tag["config"], s.trainset): (s.hidden, w)
-                      for s, w in zip(specs, weights)}
     bundle["oof"] = _net_oof(data, bundle)
     data.unpersist()
     return bundle
@@ -444,11 +478,11 @@ def _arc_inputs(spark, data_dir, cutoff, reg=None):
 
 
 def fit_base_models(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, model_dir: str | None = None,
-                    reg: DataFrame | None = None):
+                    reg: DataFrame | None = None, net_grid=NET_GRID, stages: int = 1):
     """Tune and fit the networks and quantile trees, store the chosen ones; returns both bundles."""
     model_dir = model_dir or default_model_dir(spark, data_dir, cutoff)
     arcs, train, score = _arc_inputs(spark, data_dir, cutoff, reg)
-    nb = tune_networks(train, cutoff)
+    nb = tune_networks(train, cutoff, grid=net_grid, stages=stages)
     tb = tune_boosting(train)
     nets = _final_networks(nb)
     if nets:
@@ -463,9 +497,13 @@ def _report_frame(spark: SparkSession, rows) -> DataFrame:
     return spark.createDataFrame(rows, "target string, config_id int, config string, cv_mae double, chosen boolean")
 
 
-def tune_arc_models(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, model_dir: str | None = None) -> DataFrame:
-    """Walk-forward grid search for every arc network target and delta_peak quantile; stores the winners."""
-    _, _, nb, tb = fit_base_models(spark, data_dir, cutoff, model_dir)
+def tune_arc_models(spark: SparkSession, data_dir: str, cutoff: str = CUTOFF, model_dir: str | None = None,
+                    net_grid=NET_GRID, stages: int = 1) -> DataFrame:
+    """Walk-forward grid search for every arc network target and delta_peak quantile; stores the winners.
+
+    ``net_grid`` and ``stages`` are those of ``tune_networks``.
+    """
+    _, _, nb, tb = fit_base_models(spark, data_dir, cutoff, model_dir, net_grid=net_grid, stages=stages)
     return _report_frame(spark, nb["report"] + tb["report"])
 
 

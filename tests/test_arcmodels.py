@@ -54,6 +54,18 @@ def test_network_tuning_reports_what_it_chooses(spark, arcs):
         assert abs(_fold_mae_from_oof(b["oof"], arcs, t, 3) - best[3]) < 1e-9
 
 
+def test_halving_reports_the_errors_of_the_whole_grid(spark, arcs, monkeypatch):
+    grid = [{"hidden": (4, 3), "alpha": a, "lr": lr} for a, lr in ((0.1, 0.001), (0.1, 0.05), (3.0, 0.05), (100.0, 0.05), (1.0, 0.01))]
+    whole = A.tune_networks(arcs, "2030-01-01", n_splits=2, grid=grid, max_iter=40)["report"]
+    monkeypatch.setattr(A, "NETS_AT_ONCE", 17)
+    halved = A.tune_networks(arcs, "2030-01-01", n_splits=2, grid=grid, max_iter=40, stages=3)["report"]
+    for t in A.NET_TARGETS:
+        error = {cid: v for name, cid, _, v, _ in whole if name == t}
+        left = {cid: (v, chosen) for name, cid, _, v, chosen in halved if name == t and v is not None}
+        assert len(left) == 2 and all(abs(v - error[cid]) < 1e-6 for cid, (v, _) in left.items())
+        assert min(left.values())[1] and sum(chosen for _, chosen in left.values()) == 1
+
+
 def test_boosting_tuning_reports_what_it_chooses(spark, arcs):
     b = A.tune_boosting(arcs, n_splits=3, grid=TREE_GRID, quantiles=(0.1, 0.5, 0.9))
     rows = b["report"]
