@@ -70,7 +70,9 @@ def audit_live_features(spark: SparkSession, data_dir: str, build=feature_table_
     starts = live.start_levels(past, MD.stored_early_spike_prob(spark, past, model_dir))
     lived = live.feature_rows(past, starts, names).select(F.col("topic").alias("history"), "feature", "value")
     trained = _long(arcs.join(events, ["topic", "transition_date"]), ["history"], names)
-    return compare_features(trained, lived, ["history"])
+    listed = spark.range(1).select(F.explode(F.array(*map(F.lit, names))).alias("feature"))
+    # Without transitions every feature still has its row.
+    return listed.join(compare_features(trained, lived, ["history"]), "feature", "left").na.fill(0, ["n_events", "n_different"])
 
 
 def looking_ahead(audit: DataFrame) -> DataFrame:

@@ -29,3 +29,8 @@ def test_only_features_of_later_rows_are_reported(spark, data_root):
     assert len({r.n_events for r in rows}) == 1 and rows[0].n_events > 100
     found = {r.feature for r in audits.looking_ahead(audit).collect()}
     assert "zscore" in found and all(name.startswith("zscore") for name in found)
+
+
+def test_features_keep_their_rows_without_transitions(spark, data_root):
+    rows = audits.audit_live_features(spark, os.path.join(data_root, "odd"), lambda d: feature_table_from_daily(d).limit(0)).collect()
+    assert len(rows) > 50 and {tuple(r)[1:] for r in rows} == {(0, 0, None)}
