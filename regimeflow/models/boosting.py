@@ -143,7 +143,7 @@ def _best_splits(hist: np.ndarray, cuts, level: int, min_leaf: int):
     return out
 
 
-def _leaf_rows(models, schema_q: bool = True):
+def _leaf_rows(models):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if pdf.empty:
@@ -152,13 +152,13 @@ def _leaf_rows(models, schema_q: bool = True):
             y = pdf["y"].to_numpy(float)
             M = _arrays(pdf, "mask", bool)
             P = _arrays(pdf, "F", float)
-            for col, q, trainset, feat, thr, depth in models:
+            # One frame for all ensembles: a frame of its own for each costs far more than its rows.
+            parts = []
+            for col, trainset, feat, thr, depth in models:
                 rows = M[:, trainset]
-                if not rows.any():
-                    continue
                 leaf = route(X[rows], feat, thr, depth)
-                yield pd.DataFrame({"m": np.full(rows.sum(), col, dtype=np.int32), "q": q,
-                                    "leaf": leaf.astype(np.int32), "r": y[rows] - P[rows, col]})
+                parts.append((np.full(len(leaf), col, np.int32), leaf.astype(np.int32), y[rows] - P[rows, col]))
+            yield pd.DataFrame(dict(zip(("m", "leaf", "r"), map(np.concatenate, zip(*parts)))))
     return run
 
 
@@ -240,17 +240,14 @@ def train_quantile_trees(data: DataFrame, specs: list[TreeSpec], n_feat: int, n_
                     if sp is not None:
                         node = (1 << level) - 1 + nd
                         feats[j][node], thrs[j][node] = sp
-        leaf_models = [(j, specs[j].q, specs[j].trainset, feats[j], thrs[j], specs[j].depth) for j in act]
-        leaves = cur.mapInPandas(_leaf_rows(leaf_models), "m int, q double, leaf int, r double")
+        leaf_models = [(j, specs[j].trainset, feats[j], thrs[j], specs[j].depth) for j in act]
+        leaves = cur.mapInPandas(_leaf_rows(leaf_models), "m int, leaf int, r double")
         qs = sorted({specs[j].q for j in act})
-        vals = leaves.groupBy("m", "leaf").agg(*[
-            F.percentile_approx(F.when(F.col("q") == q, F.col("r")), q, PERCENTILE_ACCURACY).alias(f"v{i}")
-            for i, q in enumerate(qs)
-        ]).collect()
+        vals = leaves.groupBy("m", "leaf").agg(F.percentile_approx("r", qs, PERCENTILE_ACCURACY).alias("v")).collect()
         leaf_val = {j: np.zeros(nodes_of[j]) for j in act}
         for row in vals:
             j = row["m"]
-            leaf_val[j][row["leaf"]] = float(row[f"v{qs.index(specs[j].q)}"] or 0.0)
+            leaf_val[j][row["leaf"]] = float(row["v"][qs.index(specs[j].q)]) if row["v"] else 0.0
         for j in act:
             models[j]["trees"].append((feats[j], thrs[j], leaf_val[j]))
         upd = [(j, feats[j], thrs[j], leaf_val[j], specs[j].depth, specs[j].lr) for j in act]

@@ -33,6 +33,9 @@ ADAM_EPS = 1e-8
 TOL = 1e-4
 NO_CHANGE_ROUNDS = 10
 
+# Rows that networks of one shape take at once, few enough to stay in the processor's cache.
+BLOCK = 256
+
 
 @dataclass
 class NetSpec:
@@ -59,10 +62,11 @@ def n_params(n_in: int, hidden) -> int:
 
 
 def unpack(flat: np.ndarray, n_in: int, hidden) -> list[np.ndarray]:
+    """Weights and biases by layer; ``flat`` holds one network, or one in each row."""
     out, i = [], 0
     for s in shapes(n_in, hidden):
         k = int(np.prod(s))
-        out.append(flat[i:i + k].reshape(s))
+        out.append(flat[..., i:i + k].reshape(*flat.shape[:-1], *s))
         i += k
     return out
 
@@ -87,19 +91,20 @@ def forward(flat: np.ndarray, X: np.ndarray, hidden) -> np.ndarray:
 
 
 def _grad_sums(flat: np.ndarray, X: np.ndarray, y: np.ndarray, hidden):
-    """Squared-error sum and the summed (unpenalised) gradient over rows."""
+    """Squared-error sum and the summed (unpenalised) gradient over rows.
+
+    ``flat`` and ``y`` hold one network and its targets, or one in each row.
+    """
     W1, b1, W2, b2, W3, b3 = unpack(flat, X.shape[1], hidden)
-    h1 = np.tanh(X @ W1 + b1)
-    h2 = np.tanh(h1 @ W2 + b2)
-    d3 = (h2 @ W3 + b3)[:, 0] - y
-    sse = float(d3 @ d3)
-    d3 = d3[:, None]
-    gW3, gb3 = h2.T @ d3, d3.sum(axis=0)
-    d2 = (d3 @ W3.T) * (1 - h2 ** 2)
-    gW2, gb2 = h1.T @ d2, d2.sum(axis=0)
-    d1 = (d2 @ W2.T) * (1 - h1 ** 2)
-    gW1, gb1 = X.T @ d1, d1.sum(axis=0)
-    return sse, np.concatenate([g.ravel() for g in (gW1, gb1, gW2, gb2, gW3, gb3)])
+    h1 = np.tanh(X @ W1 + b1[..., None, :])
+    h2 = np.tanh(h1 @ W2 + b2[..., None, :])
+    d3 = (h2 @ W3 + b3[..., None, :])[..., 0] - y
+    sse = (d3 * d3).sum(axis=-1)
+    d3 = d3[..., None]
+    d2 = d3 * W3.swapaxes(-1, -2) * (1 - h2 * h2)
+    d1 = (d2 @ W2.swapaxes(-1, -2)) * (1 - h1 * h1)
+    parts = (X.T @ d1, d1.sum(axis=-2), h1.swapaxes(-1, -2) @ d2, d2.sum(axis=-2), h2.swapaxes(-1, -2) @ d3, d3.sum(axis=-2))
+    return sse, np.concatenate([g.reshape(*flat.shape[:-1], -1) for g in parts], axis=-1)
 
 
 def _weight_mask(n_in: int, hidden) -> np.ndarray:
@@ -115,6 +120,10 @@ def _make_partial(n_in: int, has_v: bool):
     def partial(batches: Iterator[pd.DataFrame], state) -> np.ndarray:
         specs, params, layout, size = state
         acc = np.zeros(size)
+        alike = {}
+        for j, (_, trainset, hidden) in enumerate(specs):
+            alike.setdefault((trainset, tuple(hidden)), []).append(j)
+        stacked = {key: np.stack([params[j] for j in js]) for key, js in alike.items()}
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -122,15 +131,20 @@ def _make_partial(n_in: int, has_v: bool):
             Y = _stack_arrays(pdf, "y", float)
             M = _stack_arrays(pdf, "mask", bool)
             V = _stack_arrays(pdf, "vmask", bool) if has_v else None
-            for j, (target, trainset, hidden) in enumerate(specs):
-                off = layout[j]
+            for (trainset, hidden), js in alike.items():
                 rows = M[:, trainset]
-                if rows.any():
-                    sse, g = _grad_sums(params[j], X[rows], Y[rows, target], hidden)
-                    acc[off] += sse
-                    acc[off + 1] += rows.sum()
-                    acc[off + 4:off + 4 + g.size] += g
-                if V is not None:
+                Xs, ys = X[rows], Y[rows].T[[specs[j][0] for j in js]]
+                for lo in range(0, len(Xs), BLOCK):
+                    sse, g = _grad_sums(stacked[trainset, hidden], Xs[lo:lo + BLOCK], ys[:, lo:lo + BLOCK], hidden)
+                    for j, e, gj in zip(js, sse, g):
+                        off = layout[j]
+                        acc[off] += e
+                        acc[off + 4:off + 4 + gj.size] += gj
+                for j in js:
+                    acc[layout[j] + 1] += len(Xs)
+            if V is not None:
+                for j, (target, trainset, hidden) in enumerate(specs):
+                    off = layout[j]
                     vr = V[:, trainset]
                     if vr.any():
                         e = forward(params[j], X[vr], hidden) - Y[vr, target]

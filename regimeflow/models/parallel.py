@@ -20,6 +20,9 @@ from pyspark.sql import DataFrame
 # driver sees them (a two-level tree, like MLlib's treeAggregate).
 FAN_IN = 32
 
+# Training rows below which another task costs more than it saves.
+ROWS_WORTH_A_TASK = 250
+
 
 def _decode(blob: bytes) -> np.ndarray:
     return np.frombuffer(blob, dtype=np.float64)
@@ -54,12 +57,18 @@ def partition_sums(data: DataFrame, partial: Callable[[Iterator[pd.DataFrame], o
 
         partials = partials.repartition(math.ceil(n_parts / FAN_IN)).mapInPandas(combine, "s binary")
     total = np.zeros(size)
-    for row in partials.collect():
-        total += _decode(row["s"])
+    # Arrow brings vectors of megabytes to the driver much faster than rows do.
+    for blob in partials.toArrow()["s"]:
+        total += _decode(blob.as_buffer())
     shared.unpersist()
     return total
 
 
-def training_partitions(n_rows: int, rows_per_partition: int = 50_000, cap: int = 4096) -> int:
-    """Partitions for a cached training table: enough to spread the rows, never empty."""
-    return max(1, min(cap, math.ceil(n_rows / rows_per_partition)))
+def training_partitions(n_rows: int, cores: int = 1, rows_per_partition: int = 50_000, cap: int = 4096) -> int:
+    """Partitions for a cached training table: a share for each core once that is worth a task, never empty.
+
+    Training makes many models from each row, hundreds of times over, so a few
+    thousand rows already keep every core busy.
+    """
+    spread = min(cores, n_rows // ROWS_WORTH_A_TASK)
+    return max(1, spread, min(cap, math.ceil(n_rows / rows_per_partition)))

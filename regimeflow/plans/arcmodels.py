@@ -102,7 +102,7 @@ def _stats(df: DataFrame, feats):
 def _cached(df: DataFrame) -> tuple[DataFrame, int]:
     df = cut_lineage(df)
     n = df.count()
-    return df.repartition(training_partitions(n)).cache(), n
+    return df.repartition(training_partitions(n, df.sparkSession.sparkContext.defaultParallelism)).cache(), n
 
 
 # ---------------------------------------------------------------- networks

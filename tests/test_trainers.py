@@ -2,10 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from regimeflow.models import boosting as B
 from regimeflow.models import network as N
 from regimeflow.models.parallel import partition_sums
+from regimeflow.plans.arcmodels import _cached
 
 
 def _net_frame(spark, X, y, parts, n_sets=1, vmask=None):
@@ -36,6 +38,24 @@ def test_gradient_matches_finite_differences():
     assert abs(sse - ((N.forward(w, X, (4, 2)) - y) ** 2).sum()) < 1e-9
 
 
+def test_networks_of_one_shape_get_the_gradients_they_get_alone():
+    rng = np.random.default_rng(2)
+    X, y = rng.normal(size=(9, 3)), rng.normal(size=(2, 9))
+    w = np.stack([N.init_params(3, (4, 2), seed=s) for s in (1, 2)])
+    sse, g = N._grad_sums(w, X, y, (4, 2))
+    for k in range(2):
+        alone = N._grad_sums(w[k], X, y[k], (4, 2))
+        assert np.allclose(sse[k], alone[0]) and np.allclose(g[k], alone[1])
+
+
+def test_training_rows_are_spread_over_all_cores(spark):
+    cores = spark.sparkContext.defaultParallelism
+    data, n = _cached(spark.range(1000 * cores).toDF("x"))
+    sizes = data.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    data.unpersist()
+    assert n == 1000 * cores and len(sizes) == cores and sizes.max() < 1100
+
+
 def test_partition_sums_adds_every_partition(spark):
     df = spark.range(100).selectExpr("cast(id as double) as v").repartition(7)
 
